@@ -218,3 +218,30 @@ def ambiguous_names(spark, root):
 
 def contacts_email_case_conflicts(spark, root):
     return audits.contacts_email_case_conflicts(Catalogue(spark, root).contacts)
+
+
+# ---------------------------------------------------------------- ordered catalogue load
+
+def load_catalogue(spark, root, target: str | None = None, batches_per_commit: int | None = None):
+    """Load every batch in order into typed tables under ``target``; returns batch outcomes."""
+    from cadenza.plans.loading import CatalogueLoader
+    from cadenza.session import output_location
+    loader = CatalogueLoader(spark, target or output_location(spark, "catalogue"))
+    return loader.run(_tables(Catalogue(spark, root)), batches_per_commit)
+
+
+def loaded_tracks(spark, root):
+    from cadenza.plans.loading import accepted_rows, decide_batches
+    tables = _tables(Catalogue(spark, root))
+    return accepted_rows("tracks", tables["tracks"], decide_batches(tables))
+
+
+def loaded_links(spark, root):
+    from cadenza.plans.loading import decide_batches, loaded_links as links
+    tables = _tables(Catalogue(spark, root))
+    return links(tables, decide_batches(tables))
+
+
+def load_summary(spark, root):
+    from cadenza.plans.loading import decide_batches, load_summary as summary
+    return summary(decide_batches(_tables(Catalogue(spark, root))))

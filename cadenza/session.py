@@ -85,3 +85,16 @@ def checkpointed(df, eager: bool = True):
     """Cut a plan's lineage with a reliable checkpoint in the shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def materialized(df, label: str = "stage", partitions: int | None = None):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    One job computes the plan once; the result survives executor loss and carries real
+    size statistics into later planning (a small result can then be broadcast safely).
+    """
+    spark = df.sparkSession
+    path = scratch_location(spark, label)
+    out = df.coalesce(partitions) if partitions else df
+    out.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
