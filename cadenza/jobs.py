@@ -245,3 +245,22 @@ def loaded_links(spark, root):
 def load_summary(spark, root):
     from cadenza.plans.loading import decide_batches, load_summary as summary
     return summary(decide_batches(_tables(Catalogue(spark, root))))
+
+
+# ---------------------------------------------------------------- contact ingest
+
+def ingest_contacts(spark, root, target: str | None = None):
+    """Ingest every sign-up into an empty clients table under ``target``; per-row outcomes."""
+    from cadenza.plans.contacts import OUTCOME_COLUMNS, ClientIngest
+    from cadenza.session import output_location
+    ingest = ClientIngest(spark, target or output_location(spark, "clients"))
+    return ingest.run(Catalogue(spark, root).contacts).select(*OUTCOME_COLUMNS)
+
+
+def clients_after_ingest(spark, root, target: str | None = None):
+    """The clients table the ingest leaves behind."""
+    from cadenza.plans.contacts import ClientIngest
+    from cadenza.session import output_location
+    ingest = ClientIngest(spark, target or output_location(spark, "clients"))
+    ingest.run(Catalogue(spark, root).contacts)
+    return ingest.clients()
