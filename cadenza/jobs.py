@@ -264,3 +264,59 @@ def clients_after_ingest(spark, root, target: str | None = None):
     ingest = ClientIngest(spark, target or output_location(spark, "clients"))
     ingest.run(Catalogue(spark, root).contacts)
     return ingest.clients()
+
+
+# ---------------------------------------------------------------- maintenance
+
+def cascade_delete_albums(spark, root, target: str | None = None):
+    from cadenza.plans import maintenance
+    from cadenza.session import output_location
+    return maintenance.cascade_delete_albums(spark, _tables(Catalogue(spark, root)),
+                                             target or output_location(spark, "without-early-albums"))
+
+
+def cascade_delete_artists(spark, root, target: str | None = None):
+    from cadenza.plans import maintenance
+    from cadenza.session import output_location
+    return maintenance.cascade_delete_artists(spark, _tables(Catalogue(spark, root)),
+                                              target or output_location(spark, "without-artist"))
+
+
+def export_track_paths(spark, root, target: str | None = None):
+    from cadenza.plans import maintenance
+    from cadenza.session import output_location
+    return maintenance.export_track_paths(spark, _tables(Catalogue(spark, root)),
+                                          target or output_location(spark, "track-paths"))
+
+
+def resolve_named_links(spark, root, target: str | None = None):
+    from cadenza.plans import maintenance
+    from cadenza.session import materialized, output_location
+    cat = Catalogue(spark, root)
+    resolved = materialized(maintenance.resolve_named_links(cat.named_links, cat.artists, cat.albums,
+                                                            cat.compilations, cat.tracks), "resolved-links")
+    maintenance.append_resolved_links(resolved, target or output_location(spark, "resolved-links"))
+    return resolved.select("request_id", "from_id", "to_id", "status")
+
+
+def jdbc_roundtrip_tracks(spark, root, url: str | None = None, properties: dict | None = None,
+                          partitions: int = 4):
+    """Copy tracks to a database table and back; defaults to an in-process Derby database."""
+    import uuid
+
+    from cadenza.sources import jdbc
+    props = properties or {"driver": jdbc.DERBY_DRIVER}
+    db = url or jdbc.in_process_derby_url(f"cadenza_{uuid.uuid4().hex[:12]}")
+    table = f"TRACKS_{uuid.uuid4().hex[:8].upper()}"
+    return jdbc.jdbc_roundtrip(Catalogue(spark, root).tracks, db, table, props, "id", partitions)
+
+
+def run_catalogue_reports(spark, root, target: str | None = None):
+    """The ten reports written to their own folders, with the row count of each."""
+    from cadenza.plans import maintenance
+    from cadenza.session import output_location
+    names = ["longest_tracks", "tracks_min_duration", "compilations_2018_2020", "single_word_artists",
+             "titles_with_my", "artists_per_genre", "tracks_on_2019_2020_albums", "avg_duration_per_album",
+             "artists_without_2020_album", "compilations_with_artist"]
+    builders = {n: (lambda fn=globals()[n]: fn(spark, root)) for n in names}
+    return maintenance.run_reports(spark, builders, target or output_location(spark, "reports"))
