@@ -320,3 +320,28 @@ def run_catalogue_reports(spark, root, target: str | None = None):
              "artists_without_2020_album", "compilations_with_artist"]
     builders = {n: (lambda fn=globals()[n]: fn(spark, root)) for n in names}
     return maintenance.run_reports(spark, builders, target or output_location(spark, "reports"))
+
+
+# ---------------------------------------------------------------- artist networks
+
+def artist_collaboration_clusters(spark, root):
+    from cadenza.plans import network
+    return network.artist_collaboration_clusters(Catalogue(spark, root).artist_albums)
+
+
+def artist_hops_from_hot_artist(spark, root):
+    from cadenza.plans import network
+    return network.artist_hops(Catalogue(spark, root).artist_albums, network.HOT_ARTIST_ID)
+
+
+def artist_pairs_on_compilations(spark, root):
+    from cadenza.plans import network
+    cat = Catalogue(spark, root)
+    return network.artist_pairs_on_compilations(cat.artist_albums, cat.tracks, cat.compilation_tracks)
+
+
+def predict_missing_artist_genres(spark, root):
+    from cadenza.plans import network
+    cat = Catalogue(spark, root)
+    return network.suggest_genres(cat.artists, cat.artist_genres, cat.artist_albums, cat.tracks,
+                                  cat.compilation_tracks)
