@@ -345,3 +345,26 @@ def predict_missing_artist_genres(spark, root):
     cat = Catalogue(spark, root)
     return network.suggest_genres(cat.artists, cat.artist_genres, cat.artist_albums, cat.tracks,
                                   cat.compilation_tracks)
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_distinct_artists_per_genre(spark, root):
+    from cadenza.plans import estimates
+    return estimates.approx_distinct_artists_per_genre(Catalogue(spark, root).artist_genres)
+
+
+def approx_distinct_emails(spark, root):
+    from cadenza.plans import estimates
+    return estimates.approx_distinct_emails(Catalogue(spark, root).contacts)
+
+
+def approx_duration_quantiles_per_genre(spark, root):
+    from cadenza.plans import estimates
+    cat = Catalogue(spark, root)
+    return estimates.approx_duration_quantiles_per_genre(cat.tracks, cat.artist_albums, cat.artist_genres)
+
+
+def approx_frequent_titles(spark, root):
+    from cadenza.plans import estimates
+    return estimates.approx_frequent_titles(Catalogue(spark, root).tracks)
