@@ -368,3 +368,63 @@ def approx_duration_quantiles_per_genre(spark, root):
 def approx_frequent_titles(spark, root):
     from cadenza.plans import estimates
     return estimates.approx_frequent_titles(Catalogue(spark, root).tracks)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_target(spark, label, target):
+    from cadenza.session import output_location
+    return target or output_location(spark, label)
+
+
+def stream_track_validation(spark, root, target: str | None = None):
+    from cadenza.sources.catalogue import stream_scan
+    from cadenza.specs import CATALOGUE
+    from cadenza.streaming.tracks import TrackValidationStream
+    job = TrackValidationStream(spark, _stream_target(spark, "track-validation", target))
+    job.run(stream_scan(spark, Catalogue(spark, root).path("tracks"), CATALOGUE["tracks"]))
+    return job.result()
+
+
+def stream_longest_track(spark, root, target: str | None = None):
+    from cadenza.sources.catalogue import stream_scan
+    from cadenza.specs import CATALOGUE
+    from cadenza.streaming.tracks import LongestTrackStream
+    job = LongestTrackStream(spark, _stream_target(spark, "longest-track", target))
+    job.run(stream_scan(spark, Catalogue(spark, root).path("tracks"), CATALOGUE["tracks"]))
+    return job.result()
+
+
+def stream_artists_per_genre(spark, root, target: str | None = None):
+    from cadenza.sources.catalogue import stream_scan
+    from cadenza.specs import CATALOGUE
+    from cadenza.streaming.genres import GenreCountStream
+    cat = Catalogue(spark, root)
+    job = GenreCountStream(spark, _stream_target(spark, "genre-counts", target))
+    job.run(stream_scan(spark, cat.path("artist_genres"), CATALOGUE["artist_genres"]), cat.genres)
+    return job.result(cat.genres)
+
+
+def stream_contacts_per_hour(spark, root, target: str | None = None):
+    from cadenza.sources.catalogue import stream_scan
+    from cadenza.specs import CONTACTS
+    from cadenza.streaming.contacts import HourlyContactStream
+    job = HourlyContactStream(spark, _stream_target(spark, "contacts-per-hour", target))
+    job.run(stream_scan(spark, Catalogue(spark, root).path("contacts"), CONTACTS))
+    return job.result()
+
+
+def stream_ingest_contacts(spark, root, target: str | None = None):
+    from cadenza.sources.catalogue import stream_scan
+    from cadenza.specs import CONTACTS
+    from cadenza.streaming.contacts import ContactIngestStream
+    job = ContactIngestStream(spark, _stream_target(spark, "clients-stream", target))
+    job.run(stream_scan(spark, Catalogue(spark, root).path("contacts"), CONTACTS))
+    return job.result()
+
+
+def stream_load_catalogue(spark, root, target: str | None = None):
+    from cadenza.streaming.catalogue import CatalogueStream, catalogue_stream
+    job = CatalogueStream(spark, _stream_target(spark, "catalogue-stream", target))
+    job.run(catalogue_stream(spark, root))
+    return job.result()
