@@ -49,3 +49,10 @@ def rows_at_max(df: DataFrame, col) -> DataFrame:
     c = as_column(col)
     top = df.agg(F.max(c)).scalar()
     return df.filter(c == top)
+
+
+def filter_min_duration(df: DataFrame, col: str, threshold: str) -> DataFrame:
+    """Rows whose ``H:MM:SS`` text lasts at least the ``H:MM:SS`` threshold."""
+    from cadenza.functions.durations import parse_duration
+    limit = sum(int(p) * m for p, m in zip(threshold.split(":"), (3600, 60, 1)))
+    return df.filter(parse_duration(col) >= F.lit(limit))
