@@ -95,9 +95,14 @@ class CatalogueStream:
             return
         self._commit(max(chunks) + 1, self.spark.createDataFrame([], WIDE), hold_last=False)
 
-    def run(self, stream: DataFrame) -> None:
+    def run(self, stream: DataFrame, input_complete: bool = True) -> None:
+        """Process all available rows; with ``input_complete`` the held-back batch is committed too.
+
+        Pass ``input_complete=False`` when more rows of the last batch may still arrive.
+        """
         run_available(stream, self.sink, self.loader._path("_checkpoint"))
-        self.flush()
+        if input_complete:
+            self.flush()
 
     def result(self) -> DataFrame:
         return self.loader.outcomes()

@@ -105,15 +105,22 @@ class HourlyContactStream:
                    everything=True)
         self.folder.commit(epoch, max_micros=int(carry if carry is not None else -1), flushed=True)
 
-    def run(self, stream: DataFrame) -> None:
+    def run(self, stream: DataFrame, input_complete: bool = True) -> None:
+        """Process all available rows; with ``input_complete`` every remaining hour is emitted."""
         run_available(stream, self.sink, self.folder.path("_checkpoint"))
-        self.flush()
+        if input_complete:
+            self.flush()
+
+    def emitted(self) -> DataFrame | None:
+        """Hours emitted so far, each once, when they could no longer change."""
+        return self.folder.read("final")
 
     def result(self) -> DataFrame:
-        final = self.folder.read("final")
-        if final is None:
+        """Current count per hour over all committed micro-batches."""
+        hours = self.folder.read("hours")
+        if hours is None:
             return self.spark.createDataFrame([], "window_start timestamp, contacts bigint")
-        return final.select("window_start", "contacts")
+        return hours.groupBy("window_start").agg(F.sum("contacts").cast("bigint").alias("contacts"))
 
 
 # Hourly counts of rows that are not late, in DuckDB SQL over ``contacts``.
