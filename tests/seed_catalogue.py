@@ -1,4 +1,4 @@
-"""The small music catalogue of the course script, as load batches (one per insert statement)."""
+"""A small hand-made catalogue with known report answers, as load batches (one per insert statement)."""
 
 from cadenza.specs import CATALOGUE
 
