@@ -29,20 +29,32 @@ def duration_seconds_sql(col: str) -> str:
             f"CAST(regexp_extract({col}, '{pat}', 3) AS BIGINT) END)")
 
 
+# White space trimmed around a duration: the characters the pattern's \s stands for.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+TRIMMED_PATTERN = r"^[0-9]+:[0-5][0-9]:[0-5][0-9]$"
+
+
+def _trimmed(col) -> Column:
+    return F.trim(as_column(col), F.lit(WHITE_SPACE))
+
+
 def duration_parses(col) -> Column:
     """True when the text is a readable duration, False otherwise (NULL included)."""
-    c = as_column(col)
-    return F.coalesce(c.rlike(DURATION_PATTERN), F.lit(False))
+    return F.coalesce(_trimmed(col).rlike(TRIMMED_PATTERN), F.lit(False))
 
 
 def parse_duration(col) -> Column:
-    """Seconds of ``H:MM:SS`` text as bigint, NULL when the text does not parse."""
-    c = as_column(col)
+    """Seconds of ``H:MM:SS`` text as bigint, NULL when the text does not parse.
+
+    One pattern test on the trimmed text; the fields then come from a plain split.
+    """
+    t = _trimmed(col)
+    parts = F.split(t, ":")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, DURATION_PATTERN, i).try_cast("bigint")
+        return parts.getItem(i).try_cast("bigint")
 
-    return F.when(duration_parses(c), part(1) * 3600 + part(2) * 60 + part(3))
+    return F.when(F.coalesce(t.rlike(TRIMMED_PATTERN), F.lit(False)), part(0) * 3600 + part(1) * 60 + part(2))
 
 
 def duration_interval(seconds) -> Column:
