@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.session import materialized
+from cadenza.session import materialized, scratch_location
 
 
 def star_edges(links: DataFrame, member: str, group: str) -> DataFrame:
@@ -61,27 +61,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 def bfs_hops(links: DataFrame, member: str, group: str, start, max_rounds: int = 100_000) -> DataFrame:
     """``(member, hops)``: fewest shared-group steps from ``start`` to every reachable member.
 
-    Frontier expansion member -> groups -> members, with visited members and groups kept
-    as written tables; a group is expanded once.
+    Each round expands the last frontier member -> groups -> members and keeps members
+    not yet reached.  A round's frontier is written to ``round=<k>`` under one folder;
+    the members reached so far are that folder read back, so a round costs one write.
     """
+    spark = links.sparkSession
     pairs = materialized(links.filter(F.col(member).isNotNull()).select(member, group).distinct(), "bfs-pairs")
-    frontier = materialized(pairs.filter(F.col(member) == F.lit(start)).select(member).distinct()
-                            .withColumn("hops", F.lit(0)), "bfs-frontier")
-    visited = frontier
-    seen_groups = None
-    hops = 0
-    while hops < max_rounds:
+    root = scratch_location(spark, "bfs")
+    first = pairs.filter(F.col(member) == F.lit(start)).select(member).distinct().withColumn("hops", F.lit(0))
+    first.write.parquet(f"{root}/round=0")
+    frontier = spark.read.parquet(f"{root}/round=0")
+    for hops in range(1, max_rounds + 1):
+        if frontier.limit(1).count() == 0:
+            break
+        visited = spark.read.parquet(root).select(member)
         groups = (pairs.filter(F.col(group).isNotNull()).join(frontier.select(member), member, "left_semi")
                   .select(group).distinct())
-        if seen_groups is not None:
-            groups = groups.join(seen_groups, group, "left_anti")
-        groups = materialized(groups, "bfs-groups")
         reached = (pairs.join(groups, group, "left_semi").select(member).distinct()
-                   .join(visited.select(member), member, "left_anti"))
-        hops += 1
-        frontier = materialized(reached.withColumn("hops", F.lit(hops)), "bfs-frontier")
-        if frontier.limit(1).count() == 0:
-            break
-        seen_groups = groups if seen_groups is None else materialized(seen_groups.unionByName(groups), "bfs-seen")
-        visited = materialized(visited.unionByName(frontier), "bfs-visited")
-    return visited
+                   .join(visited, member, "left_anti"))
+        reached.withColumn("hops", F.lit(hops)).write.parquet(f"{root}/round={hops}")
+        frontier = spark.read.parquet(f"{root}/round={hops}")
+    return spark.read.parquet(root).select(member, "hops")

@@ -47,18 +47,22 @@ _SUMMARY = T.StructType([T.StructField("item", T.StringType()), T.StructField("e
 
 
 def _misra_gries(counters: int):
+    def merge(parts: list) -> pd.Series:
+        return pd.concat(parts).groupby(level=0, sort=False).sum()
+
     def summarise(batches):
-        counts = None
-        total = 0
+        parts, held, total = [], 0, 0
         for pdf in batches:
             items = pdf["item"].dropna()
             total += len(items)
-            vc = items.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = _shrink(counts, counters)
-        if counts is not None and len(counts):
-            counts = _shrink(counts, counters)
+            vc = items.value_counts(sort=False)
+            parts.append(vc)
+            held += len(vc)
+            if held > 4 * counters:
+                merged = _shrink(merge(parts), counters)
+                parts, held = [merged], len(merged)
+        counts = _shrink(merge(parts), counters) if parts else pd.Series(dtype="int64")
+        if len(counts):
             yield pd.DataFrame({"item": counts.index.astype(object), "est": counts.values.astype("int64"),
                                 "rows": pd.Series([None] * len(counts), dtype="Int64")})
         yield pd.DataFrame({"item": [None], "est": pd.Series([0], dtype="int64"),
