@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,14 +163,23 @@ def run_reports(spark: SparkSession, reports: dict, out: str) -> DataFrame:
     A failing report does not stop the others; failures are written to ``out/_failures``
     and get a NULL row count.
     """
-    counts, failures = [], []
-    for name, build in reports.items():
+    def run(name, build):
         try:
             build().write.mode("errorifexists").parquet(f"{out}/{name}")
+            return name, None
+        except Exception:
+            return name, traceback.format_exc()[-2000:]
+
+    # Reports are independent jobs, so they run concurrently.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(lambda item: run(*item), reports.items()))
+    counts, failures = [], []
+    for name, error in results:
+        if error is None:
             counts.append(spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
                           .select(F.lit(name).alias("report"), "row_count"))
-        except Exception:
-            failures.append((name, traceback.format_exc()[-2000:]))
+        else:
+            failures.append((name, error))
             counts.append(spark.createDataFrame([(name, None)], "report string, row_count bigint"))
     if failures:
         spark.createDataFrame(failures, "report string, error string").write.mode("overwrite").parquet(

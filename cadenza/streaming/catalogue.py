@@ -80,7 +80,9 @@ class CatalogueStream:
         held = rows.filter(F.col("batch") == F.lit(top)) if hold_last else rows.limit(0)
         last = self.loader.last_batch()
         held.write.mode("overwrite").parquet(self.loader._path("_pending", f"chunk={chunk}"))
-        self.loader.commit_rows(chunk, split_wide(ready), top - 1 if hold_last else top, previous_last=last)
+        present = {r[0] for r in ready.select("table_name").distinct().collect()}
+        parts = {n: df for n, df in split_wide(ready).items() if n in present}
+        self.loader.commit_rows(chunk, parts, top - 1 if hold_last else top, previous_last=last)
         rows.unpersist()
 
     def sink(self, batch: DataFrame, epoch: int) -> None:
