@@ -428,3 +428,22 @@ def stream_load_catalogue(spark, root, target: str | None = None):
     job = CatalogueStream(spark, _stream_target(spark, "catalogue-stream", target))
     job.run(catalogue_stream(spark, root))
     return job.result()
+
+
+# ---------------------------------------------------------------- further views
+
+def genre_decade_profile(spark, root):
+    cat = Catalogue(spark, root)
+    return stats.genre_decade_profile(cat.tracks, cat.albums, cat.artist_albums, cat.artist_genres)
+
+
+def artist_release_span(spark, root):
+    cat = Catalogue(spark, root)
+    return stats.artist_release_span(cat.artist_albums, cat.albums)
+
+
+def refused_batch_rows(spark, root):
+    """Rows of refused load batches with the rules each row breaks by itself."""
+    from cadenza.plans.loading import decide_batches, refused_rows
+    tables = _tables(Catalogue(spark, root))
+    return refused_rows(tables, decide_batches(tables))

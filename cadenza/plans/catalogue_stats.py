@@ -493,3 +493,60 @@ JOIN artist_genres ag ON ag.artist_id = aa.artist_id
 WHERE ct.compilation_id IS NOT NULL AND ag.genre_id IS NOT NULL
 GROUP BY ct.compilation_id, ag.genre_id
 """
+
+
+# ---------------------------------------------------------------- over time
+
+def genre_decade_profile(tracks: DataFrame, albums: DataFrame, artist_albums: DataFrame,
+                         artist_genres: DataFrame) -> DataFrame:
+    """Per genre and release decade: distinct tracks and distinct artists reaching the genre.
+
+    A track counts for a decade through an album row with that decade's year; an artist
+    counts when one of its genre-carrying albums has that decade's year.
+    """
+    decades = (albums.filter(F.col("release_year").isNotNull())
+               .select(F.col("id").alias("album_id"), (F.floor(F.col("release_year") / 10) * 10).cast("int")
+                       .alias("decade")).distinct())
+    ag = (artist_genres.filter(F.col("artist_id").isNotNull() & F.col("genre_id").isNotNull())
+          .select("artist_id", "genre_id").distinct())
+    album_artist_genre = album_artists(artist_albums).join(ag, "artist_id").join(decades, "album_id")
+    artists = (album_artist_genre.select("genre_id", "decade", "artist_id").distinct()
+               .groupBy("genre_id", "decade").agg(F.count(F.lit(1)).alias("artists")))
+    tracks_per = (track_albums(tracks).join(album_artist_genre.select("album_id", "genre_id", "decade").distinct(),
+                                            "album_id")
+                  .select("genre_id", "decade", "track_id").distinct()
+                  .groupBy("genre_id", "decade").agg(F.count(F.lit(1)).alias("tracks")))
+    return (artists.join(tracks_per, ["genre_id", "decade"], "left")
+            .select("genre_id", "decade", F.coalesce("tracks", F.lit(0)).cast("bigint").alias("tracks"), "artists"))
+
+
+GENRE_DECADE_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT id AS album_id, (floor(release_year / 10) * 10)::INTEGER AS decade FROM albums
+           WHERE release_year IS NOT NULL),
+aag AS (SELECT DISTINCT aa.album_id, ag.genre_id, aa.artist_id, d.decade FROM artist_albums aa
+        JOIN artist_genres ag ON ag.artist_id = aa.artist_id JOIN d ON d.album_id = aa.album_id
+        WHERE ag.genre_id IS NOT NULL AND aa.artist_id IS NOT NULL),
+a AS (SELECT genre_id, decade, count(DISTINCT artist_id) AS artists FROM aag GROUP BY 1, 2),
+t AS (SELECT aag.genre_id, aag.decade, count(DISTINCT tr.id) AS tracks FROM tracks tr
+      JOIN aag ON aag.album_id = tr.album_id WHERE tr.id IS NOT NULL GROUP BY 1, 2)
+SELECT a.genre_id, a.decade, coalesce(t.tracks, 0)::BIGINT AS tracks, a.artists
+FROM a LEFT JOIN t USING (genre_id, decade)
+"""
+
+
+def artist_release_span(artist_albums: DataFrame, albums: DataFrame) -> DataFrame:
+    """Per artist with dated albums: first and last release year and distinct years released in."""
+    years = (albums.filter(F.col("release_year").isNotNull())
+             .select(F.col("id").alias("album_id"), "release_year").distinct())
+    active = album_artists(artist_albums).join(years, "album_id").select("artist_id", "release_year").distinct()
+    return active.groupBy("artist_id").agg(
+        F.min("release_year").alias("first_year"), F.max("release_year").alias("last_year"),
+        F.count(F.lit(1)).alias("active_years"))
+
+
+ARTIST_RELEASE_SPAN_SQL = """
+SELECT aa.artist_id, min(a.release_year) AS first_year, max(a.release_year) AS last_year,
+       count(DISTINCT a.release_year) AS active_years
+FROM artist_albums aa JOIN albums a ON a.id = aa.album_id
+WHERE aa.artist_id IS NOT NULL AND a.release_year IS NOT NULL GROUP BY aa.artist_id
+"""
