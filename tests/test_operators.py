@@ -157,3 +157,33 @@ def test_atomic_append_writes_nothing_on_an_orphan(spark, tmp_path):
     assert not os.path.exists(where)
     ok = atomic_append(batch.filter("album_id = 1"), spec, where, {"albums": albums})
     assert ok.count() == 0 and spark.read.parquet(where).count() == 2
+
+
+def test_projection_equality_and_sort(spark):
+    df = spark.createDataFrame([(1, "BUILDING", None), (2, "HOUSE", 3.0), (3, "BUILDING", 5.0)],
+                               "id bigint, seg string, v double")
+    assert filters.project_alias(df, {"id": "key", "seg": "segment"}).columns == ["key", "segment"]
+    assert [r["id"] for r in filters.filter_equals(df, "seg", "BUILDING").collect()] == [1, 3]
+    assert [r["id"] for r in relations.sort_by_aggregate(df, "v", "id").collect()] == [1, 3, 2]
+    assert relations.global_max(df.filter("id > 5"), "v").collect()[0][0] is None
+
+
+def test_bridge_join_walks_every_path(spark):
+    artists = spark.createDataFrame([(1, "A"), (2, "B")], "artist_id bigint, name string")
+    links = spark.createDataFrame([(1, 10), (1, 11), (2, 11)], "artist_id bigint, album_id bigint")
+    tracks = spark.createDataFrame([(100, 10), (101, 11), (102, 11)], "track_id bigint, album_id bigint")
+    paths = relations.bridge_join(artists, [(links, "artist_id"), (tracks, "album_id")])
+    assert paths.count() == 5
+
+
+def test_avg_per_group_drops_parents_without_children(spark):
+    albums = spark.createDataFrame([(1, "X"), (2, "X"), (3, "Y"), (4, "Z")], "id bigint, title string")
+    tracks = spark.createDataFrame([(1, 100), (2, 200), (3, None), (None, 50)], "album_id bigint, s bigint")
+    got = {r["title"]: r["avg"] for r in relations.avg_per_group(albums, tracks, "id", "album_id", "title", "s").collect()}
+    assert got == {"X": 150.0, "Y": None}
+
+
+def test_later_copies_keep_the_first_row_per_key(spark):
+    from cadenza.operators.integrity import later_copies
+    df = spark.createDataFrame([(1, "a@x"), (2, "a@x"), (3, None), (4, None), (5, "b@x")], "seq bigint, email string")
+    assert [r["seq"] for r in later_copies(df, ["email"], "seq").collect()] == [2]
