@@ -122,3 +122,27 @@ def top_with_ties(df: DataFrame, col: str, k: int) -> DataFrame:
     """
     kth = df.orderBy(F.desc(col)).limit(k).agg(F.min(col)).scalar()
     return df.filter(F.col(col) >= kth)
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "inner",
+                 hot_share: float = 0.01) -> DataFrame:
+    """Join rows to a table holding one row per key, with hot keys kept out of the shuffle.
+
+    Keys holding at least ``hot_share`` of the rows are found with a grouped count; there
+    are at most ``1 / hot_share`` of them, so their ``per_key`` rows form a table of
+    proven size that is broadcast to the hot rows.  All other rows take an ordinary
+    shuffled join.  The result equals ``rows.join(per_key, key, how)``.
+
+    With adaptive execution on, Spark splits a skewed join partition by itself and this
+    is not needed; it costs one extra grouped count, and serves sessions where adaptive
+    skew handling is off or does not apply.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    hot = counts.filter(F.col("_n") >= total * F.lit(hot_share)).select(*keys)
+    hot_side = F.broadcast(per_key.join(F.broadcast(hot), keys, "left_semi"))
+    hot_rows = rows.join(F.broadcast(hot), keys, "left_semi").join(hot_side, keys, how)
+    cold_rows = rows.join(F.broadcast(hot), keys, "left_anti").join(per_key.join(F.broadcast(hot), keys, "left_anti"),
+                                                                    keys, how)
+    return hot_rows.unionByName(cold_rows)

@@ -187,3 +187,13 @@ def test_later_copies_keep_the_first_row_per_key(spark):
     from cadenza.operators.integrity import later_copies
     df = spark.createDataFrame([(1, "a@x"), (2, "a@x"), (3, None), (4, None), (5, "b@x")], "seq bigint, email string")
     assert [r["seq"] for r in later_copies(df, ["email"], "seq").collect()] == [2]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_per_key_equals_plain_join_with_a_hot_key(spark, how):
+    keys = [1] * 300 + [None] * 50 + list(range(2, 602))
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k bigint, v bigint")
+    per_key = spark.createDataFrame([(k, k * 10) for k in range(1, 500)], "k bigint, w bigint")
+    got = sorted(map(tuple, relations.join_per_key(rows, per_key, "k", how).select("k", "v", "w").collect()), key=str)
+    want = sorted(map(tuple, rows.join(per_key, "k", how).select("k", "v", "w").collect()), key=str)
+    assert got == want
