@@ -197,3 +197,18 @@ def test_join_per_key_equals_plain_join_with_a_hot_key(spark, how):
     got = sorted(map(tuple, relations.join_per_key(rows, per_key, "k", how).select("k", "v", "w").collect()), key=str)
     want = sorted(map(tuple, rows.join(per_key, "k", how).select("k", "v", "w").collect()), key=str)
     assert got == want
+
+
+def test_small_helpers(spark):
+    from cadenza.functions.durations import duration_interval, duration_parses
+    from cadenza.session import checkpointed
+    left = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, x string")
+    right = spark.createDataFrame([(1, 10)], "k bigint, y bigint")
+    assert relations.inner_join(left, right, "k").count() == 1
+    assert relations.left_join(left, right, "k").count() == 2
+    assert filters.filter_min_value(right, "y", 10).count() == 1
+    d = one_col(spark, ["0:00:01", "x"], "d").select(duration_parses("d").alias("ok"))
+    assert [r[0] for r in d.collect()] == [True, False]
+    i = spark.range(1).select(duration_interval(F.lit(3661)).alias("i")).first()[0]
+    assert i == dt.timedelta(hours=1, minutes=1, seconds=1)
+    assert checkpointed(left).count() == 2
