@@ -69,14 +69,17 @@ SELECT artist_id, min(hops)::INTEGER AS hops FROM walk GROUP BY artist_id
 
 
 def suggest_genres(artists: DataFrame, artist_genres: DataFrame, artist_albums: DataFrame, tracks: DataFrame,
-                   compilation_tracks: DataFrame, top: int = 3, compilation_weight: float = 0.5) -> DataFrame:
+                   compilation_tracks: DataFrame, top: int = 3, compilation_weight: float = 0.5,
+                   prior_weight: float = 1.0) -> DataFrame:
     """Genre suggestions for artists without genre links, from the artists they work with.
 
     Each album (and compilation) gets a genre profile: for every genre, the number of
-    genre-linked artists on it carrying that genre.  An artist's score for a genre is the
+    genre-linked artists on it carrying that genre.  An artist's votes for a genre are the
     sum of the profiles of its albums plus ``compilation_weight`` times those of its
-    compilations.  Profiles are aggregated per album first, so an album with many artists
-    costs one row per genre instead of one per artist pair.
+    compilations.  The score is the artist's share of votes for the genre plus
+    ``prior_weight`` times the genre's share of all genre links, so an artist with few or
+    no co-artists still gets the common genres.  Profiles are aggregated per album first,
+    so an album with many artists costs one row per genre, never one per artist pair.
 
     Returns ``artist_id, genre_id, score, album_votes, compilation_votes, rank`` for the
     ``top`` genres of each artist (ties by smaller genre id).
@@ -95,17 +98,33 @@ def suggest_genres(artists: DataFrame, artist_genres: DataFrame, artist_albums:
                     .agg(F.count(F.lit(1)).alias("_w")))
     comp_votes = (on_comp.join(targets, "artist_id").join(comp_profile, "compilation_id")
                   .groupBy("artist_id", "genre_id").agg(F.sum("_w").alias("compilation_votes")))
-    votes = album_votes.join(comp_votes, ["artist_id", "genre_id"], "full")
-    scored = votes.select(
+    votes = album_votes.join(comp_votes, ["artist_id", "genre_id"], "full").select(
         "artist_id", "genre_id",
         F.coalesce("album_votes", F.lit(0)).cast("bigint").alias("album_votes"),
         F.coalesce("compilation_votes", F.lit(0)).cast("bigint").alias("compilation_votes"))
-    scored = scored.withColumn("score", F.col("album_votes") + F.lit(compilation_weight) * F.col("compilation_votes"))
-    # At most one row per genre per artist reaches this window, so each window partition is small.
+    raw = F.col("album_votes") + F.lit(compilation_weight) * F.col("compilation_votes")
+    per_artist = Window.partitionBy("artist_id")
+    # At most one row per genre per artist reaches these windows, so each partition is small.
+    votes = votes.withColumn("_share", raw / F.sum(raw).over(per_artist))
+    # Genre popularity: one row per genre, joined by the planner's size check.
+    popularity = linked.groupBy("genre_id").agg(F.count(F.lit(1)).alias("_links"))
+    popularity = popularity.select("genre_id", (F.col("_links") / linked.agg(F.count(F.lit(1))).scalar())
+                                   .alias("_prior"))
+    common = (popularity.orderBy(F.desc("_prior"), "genre_id").limit(top)
+              .agg(F.collect_list("genre_id")).scalar())
+    fallback = targets.select("artist_id", F.explode(common).alias("genre_id"))
+    candidates = votes.select("artist_id", "genre_id").unionByName(fallback).distinct()
+    scored = (candidates.join(votes, ["artist_id", "genre_id"], "left").join(popularity, "genre_id", "left")
+              .select("artist_id", "genre_id",
+                      F.coalesce("album_votes", F.lit(0)).cast("bigint").alias("album_votes"),
+                      F.coalesce("compilation_votes", F.lit(0)).cast("bigint").alias("compilation_votes"),
+                      (F.coalesce("_share", F.lit(0.0)) + F.lit(prior_weight) * F.coalesce("_prior", F.lit(0.0)))
+                      .alias("score")))
     w = Window.partitionBy("artist_id").orderBy(F.desc("score"), F.asc("genre_id"))
     return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
             .select("artist_id", "genre_id", "score", "album_votes", "compilation_votes", "rank"))
 
+
 ARTIST_COLLABORATION_CLUSTERS_SQL = """
 WITH RECURSIVE aa AS (SELECT DISTINCT artist_id, album_id FROM artist_albums WHERE artist_id IS NOT NULL),
 nb AS (SELECT DISTINCT x.artist_id AS a, y.artist_id AS b FROM aa x JOIN aa y ON x.album_id = y.album_id
