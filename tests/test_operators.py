@@ -185,6 +185,7 @@ def test_avg_per_group_drops_parents_without_children(spark):
 
 def test_later_copies_keep_the_first_row_per_key(spark):
     from cadenza.operators.integrity import later_copies
+    # invented addresses
     df = spark.createDataFrame([(1, "a@x"), (2, "a@x"), (3, None), (4, None), (5, "b@x")], "seq bigint, email string")
     assert [r["seq"] for r in later_copies(df, ["email"], "seq").collect()] == [2]
 
