@@ -59,3 +59,14 @@ def test_duration_quantiles_rank_error(spark):
         for q, v in ((0.5, r["p50_seconds"]), (0.9, r["p90_seconds"])):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_frequent_titles_bounds_on_tracks(spark):
+    root = data_dir("sf0.01")
+    titles = pd.read_parquet(f"{root}/tracks.parquet")["title"].dropna()
+    exact = titles.value_counts()
+    n = len(titles)
+    got = {r["title"]: r["approx_rows"] for r in estimates.approx_frequent_titles(Catalogue(spark, root).tracks).collect()}
+    assert all(t in got for t, f in exact.items() if f >= 0.0001 * n)
+    assert all(exact[t] >= 0.00005 * n for t in got)
+    assert all(abs(got[t] - exact[t]) <= 0.00001 * n for t in got)
