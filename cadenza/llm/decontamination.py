@@ -14,6 +14,7 @@ from cadenza.llm.texts import ascii_lower, whole_text
 from cadenza.session import materialized
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 10
 #: Windows that are broadcast at once.  A larger benchmark is looked up in several passes.
 BROADCAST_WINDOWS = 500_000
@@ -24,6 +25,11 @@ def _words(text_col: str) -> Column:
     return F.array_remove(F.split(ascii_lower(whole_text(text_col)), BETWEEN_WORDS), "")
 
 
+def _count_words(text_col: str) -> Column:
+    """As many as ``_words`` has, without lower-casing them."""
+    return F.size(F.array_remove(F.split(whole_text(text_col), BETWEEN_ANY_CASE), ""))
+
+
 def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """``(gram_hash, size, gram, item)``: the distinct windows of each item.
 
@@ -47,22 +53,18 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", tex
     passes = -(-windows.count() // broadcast_windows)
     worded = docs.select(F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("text_hash"),
                          _words(text_col).alias("words"))
-
-    def places(size: int) -> Column:
-        starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - (size - 1)))
-        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.struct(
-            i.alias("at"), F.lit(size).alias("size"), F.xxhash64(F.slice("words", i, size)).alias("gram_hash")))
-
-    hits = worded.select("id", "text_hash", F.lit(0).alias("at"), F.lit(0).alias("size"), F.lit("").alias("item")).limit(0)
-    if not sizes:
-        return hits
-    scanned = worded.select("id", "text_hash", "words", F.inline(F.concat(*[places(s) for s in sizes])))
-    for k in range(passes):
-        part = windows.where(F.pmod("gram_hash", F.lit(passes)) == k)
-        same = F.slice(scanned["words"], scanned["at"], scanned["size"]) == part["gram"]
-        hits = hits.unionByName(
-            scanned.join(F.broadcast(part), (scanned["gram_hash"] == part["gram_hash"]) & same)
-            .select("id", "text_hash", "at", scanned["size"], "item"))
+    hits = docs.sparkSession.createDataFrame([], worded.select(
+        "id", "text_hash", F.lit(0).alias("at"), F.lit(0).alias("size"), F.lit("").alias("item")).schema)
+    for size in sizes:
+        # a text with fewer words has one place, whose window is too short to match
+        places = F.sequence(F.lit(1), F.greatest(F.size("words") - (size - 1), F.lit(1)))
+        placed = worded.select("*", F.explode(places).alias("at"))
+        gram = F.slice("words", F.col("at"), size)
+        for k in range(passes):
+            part = windows.where((F.col("size") == size) & (F.pmod("gram_hash", F.lit(passes)) == k))
+            # a range, as an equality would make the words a part of the join's hash key
+            same = (F.xxhash64(gram) == part["gram_hash"]) & gram.between(part["gram"], part["gram"])
+            hits = hits.unionByName(placed.join(F.broadcast(part), same).select("id", "text_hash", "at", "size", "item"))
     return hits
 
 
@@ -80,7 +82,7 @@ def inspect(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_
     found = hits.groupBy("id", "text_hash").agg(covered.alias("covered"), F.sort_array(F.collect_set("item")).alias("items"))
     found = found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash"), "items", "covered")
     counted = docs.select(F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("text_hash"),
-                          F.size(_words(text_col)).cast("long").alias("n_words"))
+                          _count_words(text_col).cast("long").alias("n_words"))
     none = F.array().cast("array<int>")
     covered = F.coalesce("covered", none)
     firsts = F.filter(covered, lambda x, i: (i == 0) | (F.get(covered, i - 1) != x - 1))

@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import (decontamination, line_quality, pairwise_quality, sentencepiece_codec, simhash_groups,
-                         token_counts)
+from cadenza.llm import (byte_sharding, decontamination, lattice_likelihood, line_quality, pairwise_quality,
+                         sentencepiece_codec, simhash_groups, template_extraction, token_counts, url_templates)
 from cadenza.llm.texts import crc32_remainder, whole_text
 
 MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
+SHARDS = 40
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +27,11 @@ def model_path(name: str = MODEL) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` set anew from the text."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
     docs = sentencepiece_codec.encode(_table(spark, folder, "documents"), model_path())
@@ -72,3 +80,30 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counted = token_counts.with_token_counts(_table(spark, folder, "documents"), model_path())
     return counted.select("doc_id", F.octet_length(whole_text("text")).cast("long").alias("n_bytes"), "n_tokens",
                           (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the url of each page is allowed or blocked, and by which rule."""
+    return url_templates.judge(_table(spark, folder, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard and a slot in it for every document; all shards have about the same number of bytes."""
+    return byte_sharding.assign_shards(_table(spark, folder, "documents"), SHARDS).select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    return template_extraction.extract(_table(spark, folder, "pages")).select(
+        F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from all but a held-out seventh of the ids."""
+    docs = _table(spark, folder, "documents")
+    training = F.coalesce(crc32_remainder("doc_id", 7) != 2, F.lit(True))
+    return lattice_likelihood.score(docs, model_path(), training).select(
+        F.col("id").alias("doc_id"), F.coalesce(crc32_remainder("id", 7) == 2, F.lit(False)).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score")

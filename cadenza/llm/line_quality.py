@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.texts import GAP, WHITE_SPACE, whole_text, words
+from cadenza.llm.texts import WHITE_SPACE, whole_text, words
 from cadenza.session import materialized
 
 WINDOW = 8
@@ -22,15 +22,20 @@ KEYS = ["id", "host", "text_hash"]
 
 
 def _line_hash(line: Column) -> Column:
-    """Hash of a line without regard to case, digits and spacing."""
-    plain = F.regexp_replace(F.lower(F.btrim(line, F.lit(WHITE_SPACE))), GAP, " ")
-    return F.xxhash64(F.regexp_replace(plain, r"[0-9]+", "0"))
+    """Hash of a line without regard to case and to white space around it."""
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(WHITE_SPACE))))
 
 
 def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
 
 
+def _doubled(hashes: Column, width: int) -> Column:
+    """Hashes of windows twice as long, from those of windows of ``width`` words."""
+    return F.zip_with(hashes, F.slice(hashes, width + 1, F.greatest(F.size(hashes) - width, F.lit(0))),
+                      lambda a, b: F.xxhash64(a, b))
+
+
 def _repeated_words(windows: Column) -> Column:
     """Words covered by windows whose hash occurs at least twice in ``windows``.
 
@@ -67,11 +72,13 @@ def profile(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
     split = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
         whole_text(text_col).alias("text"), words(whole_text(text_col)).alias("words"))
-    starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(1), F.size("words") - (WINDOW - 1))).otherwise(
-        F.array().cast("array<int>"))
-    hashed = split.select(
-        "id", "host", "text", "words", _lines(F.col("text")).alias("lines"),
-        F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, WINDOW))).alias("windows"))
+    hashed = split.select("id", "host", "text", "words", _lines(F.col("text")).alias("lines"),
+                          F.transform("words", lambda word: F.xxhash64(word)).alias("windows"))
+    for width in (1, 2, 4):
+        hashed = hashed.withColumn("windows", _doubled(F.col("windows"), width))
+    # the last places have no whole window
+    whole = F.slice("windows", 1, F.greatest(F.size("words") - (WINDOW - 1), F.lit(0)))
+    hashed = hashed.withColumn("windows", whole)
     return hashed.select(
         "id", "host", F.xxhash64("text").alias("text_hash"),
         F.size("words").cast("long").alias("n_words"),

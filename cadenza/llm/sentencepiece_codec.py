@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,13 +71,14 @@ class Segmenter:
             size, i = back[at]
             found.append((i,) if i >= 0 else self.spell(text[at - 1]))
             at -= size
-        return tuple(i for part in reversed(found) for i in part)
+        return tuple(chain.from_iterable(reversed(found)))
 
 
 @lru_cache(maxsize=2)
 def _encoder(model: bytes) -> Remembered:
     words = vocabulary(model)
-    return Remembered(Segmenter(words.ids, piece_scores(words.scores), words.bytes, words.unknown).encode)
+    ids = Remembered(Segmenter(words.ids, piece_scores(words.scores), words.bytes, words.unknown).encode)
+    return Remembered(lambda chunk: tuple(chain.from_iterable(map(ids.__getitem__, words.parts(chunk)))))
 
 
 def encode_text(model: bytes, text: str | None) -> list[int]:
@@ -110,7 +113,7 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: st
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([encode_text(model, t) for t in texts], dtype="object")
+        return pd.Series([np.array(encode_text(model, t), dtype=np.int32) for t in texts], dtype="object")
 
     return docs.withColumn(ids_col, encoded(F.col(text_col)))
 
@@ -124,6 +127,6 @@ def decode(tokens: DataFrame, model_path: str, ids_col: str = "token_ids", text_
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
-        return pd.Series(["" if x is None else decode_ids(model, x) for x in ids], dtype="object")
+        return pd.Series(["" if x is None else decode_ids(model, x.tolist()) for x in ids], dtype="object")
 
     return tokens.withColumn(text_col, decoded(F.col(ids_col)))

@@ -46,7 +46,8 @@ def count_symbols(chunk: str, ranks: dict[str, float], byte_fallback: bool = Tru
 def _counter(model: bytes) -> Remembered:
     words = vocabulary(model)
     ranks = {piece: -score for piece, score in words.scores.items()}
-    return Remembered(lambda chunk: count_symbols(chunk, ranks, bool(words.bytes)))
+    counts = Remembered(lambda part: count_symbols(part, ranks, bool(words.bytes)))
+    return Remembered(lambda chunk: sum(map(counts.__getitem__, words.parts(chunk))))
 
 
 def count_tokens(model: bytes, text: str | None) -> int:

@@ -30,6 +30,7 @@ class Vocabulary:
         newline = any("\n" in piece for piece in self.ids)
         chunk = rf"{SPACE}*[^{SPACE}]+|{SPACE}+" if newline else rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"
         self.chunk = re.compile(r"(?s).+" if inner else chunk)
+        self.neighbours = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
 
     def chunks(self, text: str | None) -> list[str]:
         """The normalised text, cut before runs of white space and around line ends.
@@ -38,20 +39,32 @@ class Vocabulary:
         """
         return self.chunk.findall(self.library.normalize(text)) if text else []
 
+    def parts(self, chunk: str) -> list[str]:
+        """``chunk`` cut between characters that stand side by side in no piece."""
+        cuts = [i for i in range(1, len(chunk)) if chunk[i - 1:i + 1] not in self.neighbours]
+        return [chunk[a:b] for a, b in zip([0, *cuts], [*cuts, len(chunk)])] if cuts else [chunk]
+
 
 class Remembered(dict):
-    """Results by chunk.  Emptied at ``limit`` entries; very long chunks are never kept."""
+    """Results by string.
+
+    At ``limit`` entries the older half of them goes, unless it is asked for again.  Very long
+    strings are never kept, so memory stays bounded.
+    """
 
-    def __init__(self, compute, limit: int = 400_000, longest: int = 60):
+    def __init__(self, compute, limit: int = 500_000, longest: int = 60):
         super().__init__()
-        self.compute, self.limit, self.longest = compute, limit, longest
+        self.compute, self.limit, self.longest, self.older = compute, limit, longest, {}
 
-    def __missing__(self, chunk: str):
-        result = self.compute(chunk)
-        if len(chunk) <= self.longest:
+    def __missing__(self, key: str):
+        result = self.older.get(key)
+        if result is None:
+            result = self.compute(key)
+        if len(key) <= self.longest:
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
-            self[chunk] = result
+            self[key] = result
         return result
 
 
