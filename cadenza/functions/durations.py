@@ -54,7 +54,9 @@ def parse_duration(col) -> Column:
     def part(i: int) -> Column:
         return parts.getItem(i).try_cast("bigint")
 
-    return F.when(F.coalesce(t.rlike(TRIMMED_PATTERN), F.lit(False)), part(0) * 3600 + part(1) * 60 + part(2))
+    # more hours than a bigint of seconds holds are unreadable
+    total = F.try_add(F.try_multiply(part(0), F.lit(3600)), part(1) * 60 + part(2))
+    return F.when(F.coalesce(t.rlike(TRIMMED_PATTERN), F.lit(False)), total)
 
 
 def duration_interval(seconds) -> Column:

@@ -26,6 +26,12 @@ def cut_to_limit(col, limit: int) -> Column:
     return F.when(F.char_length(c) > F.lit(limit), F.substring(c, 1, limit)).otherwise(c)
 
 
+def as_stored(col, limit: int) -> Column:
+    """The value as a table with this limit keeps it; one that it refuses stays whole."""
+    c = as_column(col)
+    return F.when(over_limit(c, limit), c).otherwise(cut_to_limit(c, limit))
+
+
 def strip_white(col) -> Column:
     """Remove surrounding white space (any Unicode white space)."""
     return F.regexp_replace(as_column(col), r"(?U)^\s+|\s+$", "")

@@ -9,6 +9,8 @@ stays one round deep, and the loop ends on the first round that changes nothing.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def star_edges(links: DataFrame, member: str, group: str) -> DataFrame:
             .select(F.col(member).alias("src"), F.col("_hub").alias("dst")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` with the component named by its smallest node.
 
     Min-label propagation with root hooking and pointer jumping: every round each node
@@ -37,7 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialized(both.distinct(), "cc-edges")
     labels = materialized(nodes.select(F.col("node"), F.col("node").alias("label")).distinct(), "cc-labels")
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = (both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("_l")), "src")
                          .groupBy(F.col("dst").alias("node")).agg(F.min("_l").alias("_m")))
         stepped = (labels.join(neighbour_min, "node", "left")
@@ -54,11 +56,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                    .filter(F.col("label") != F.col("_prev")).limit(1).count())
         labels = new
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
-def bfs_hops(links: DataFrame, member: str, group: str, start, max_rounds: int = 100_000) -> DataFrame:
+def bfs_hops(links: DataFrame, member: str, group: str, start) -> DataFrame:
     """``(member, hops)``: fewest shared-group steps from ``start`` to every reachable member.
 
     Each round expands the last frontier member -> groups -> members and keeps members
@@ -71,7 +72,7 @@ def bfs_hops(links: DataFrame, member: str, group: str, start, max_rounds: int =
     first = pairs.filter(F.col(member) == F.lit(start)).select(member).distinct().withColumn("hops", F.lit(0))
     first.write.parquet(f"{root}/round=0")
     frontier = spark.read.parquet(f"{root}/round=0")
-    for hops in range(1, max_rounds + 1):
+    for hops in count(1):
         if frontier.limit(1).count() == 0:
             break
         visited = spark.read.parquet(root).select(member)

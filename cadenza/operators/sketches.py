@@ -3,25 +3,18 @@
 * distinct counts: HyperLogLog++ (``approx_count_distinct``), with small groups counted
   exactly, because a sketch is not exact at low cardinality;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``), merged per group;
-* frequent items: Misra-Gries summaries built per partition and merged by a grouped sum.
+* frequent items: ``approx_top_k``, a mergeable summary of counters.
 """
 
 from __future__ import annotations
 
-import sys
+from math import ceil
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cadenza.session import materialized
 
-# The summaries below run in Python workers; shipping this module's code with the task
-# means workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = 0.01,
                               exact_below: int = 200) -> DataFrame:
@@ -42,55 +35,16 @@ def approx_distinct_per_group(df: DataFrame, group: str, value: str, rsd: float
                     .otherwise(F.col("_est")).cast("bigint").alias("estimate")))
 
 
-_SUMMARY = T.StructType([T.StructField("item", T.StringType()), T.StructField("est", T.LongType()),
-                         T.StructField("rows", T.LongType())])
-
-
-def _misra_gries(counters: int):
-    def merge(parts: list) -> pd.Series:
-        return pd.concat(parts).groupby(level=0, sort=False).sum()
-
-    def summarise(batches):
-        parts, held, total = [], 0, 0
-        for pdf in batches:
-            items = pdf["item"].dropna()
-            total += len(items)
-            vc = items.value_counts(sort=False)
-            parts.append(vc)
-            held += len(vc)
-            if held > 4 * counters:
-                merged = _shrink(merge(parts), counters)
-                parts, held = [merged], len(merged)
-        counts = _shrink(merge(parts), counters) if parts else pd.Series(dtype="int64")
-        if len(counts):
-            yield pd.DataFrame({"item": counts.index.astype(object), "est": counts.values.astype("int64"),
-                                "rows": pd.Series([None] * len(counts), dtype="Int64")})
-        yield pd.DataFrame({"item": [None], "est": pd.Series([0], dtype="int64"),
-                            "rows": pd.Series([total], dtype="Int64")})
-    return summarise
-
-
-def _shrink(counts: pd.Series, counters: int) -> pd.Series:
-    """Keep a Misra-Gries summary of at most ``counters`` items: subtract the next count."""
-    if len(counts) <= counters:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - cut
-    return kept[kept > 0]
-
-
 def frequent_items(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
     """``item, estimate`` for every value with frequency at least ``support * N``.
 
-    Each partition keeps ``ceil(1/error)`` counters, so its counts are under-estimated by
-    at most ``N_p * error`` and the merged counts by at most ``N * error``.  Items whose
-    merged estimate reaches ``(support - error) * N`` are returned: none is missed, and
-    none below ``support - error`` appears.  Only the summaries cross the shuffle.
+    One ``approx_top_k`` summary counts all values within ``error * N``.  Items whose estimate
+    reaches ``(support - error) * N`` are returned: none is missed, and none below
+    ``support - 2 * error`` appears.
     """
-    counters = int(-(-1 // error))
-    summary = df.select(F.col(col).cast("string").alias("item")).mapInPandas(_misra_gries(counters), _SUMMARY)
-    summary = materialized(summary, "frequent-summary")
-    n = summary.agg(F.sum("rows")).scalar()
-    merged = summary.filter(F.col("item").isNotNull()).groupBy("item").agg(F.sum("est").alias("estimate"))
-    return merged.filter(F.col("estimate") >= (F.lit(support - error) * n))
+    tracked = min(1_000_000, ceil(4 / error))
+    most = ceil(1 / (support - 2 * error))
+    values = df.filter(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("item"))
+    found = values.agg(F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return (found.select("n", F.inline("top")).filter(F.col("count") >= F.lit(support - error) * F.col("n"))
+            .select("item", F.col("count").alias("estimate")))

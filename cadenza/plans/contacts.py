@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions.ids import assign_ids
-from cadenza.functions.text import cut_to_limit, over_limit
+from cadenza.functions.text import as_stored, cut_to_limit, over_limit
 from cadenza.sources.committed import CommittedFolder
 from cadenza.specs import CLIENT_LIMITS, CLIENTS
 
@@ -32,7 +32,7 @@ OUTCOME_COLUMNS = ["seq", "id", "accepted", "reason", "created_at", "updated_at"
 
 def load_time() -> dt.datetime:
     """One timestamp for a whole load, fixed on the driver so recomputation cannot change it."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def judge_contacts(contacts: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -41,15 +41,17 @@ def judge_contacts(contacts: DataFrame, existing: DataFrame | None = None) -> Da
     too_long = reduce(lambda a, b: a | b, [over_limit(c, n) for c, n in CLIENT_LIMITS.items()])
     judged = contacts.withColumn(
         "_local", F.when(missing, F.lit("not_null")).when(too_long, F.lit("max_length")))
-    candidates = judged.filter(F.col("_local").isNull() & F.col("email").isNotNull())
-    first = candidates.groupBy("email").agg(F.min("seq").alias("_first"))
+    judged = judged.withColumn("_email", as_stored("email", CLIENT_LIMITS["email"]))
+    addressed = judged.filter(F.col("_email").isNotNull())
+    first = addressed.filter(F.col("_local").isNull()).groupBy("_email").agg(F.min("seq").alias("_first"))
     if existing is not None:
-        taken = existing.filter(F.col("email").isNotNull()).select("email").distinct()
-        first = first.join(taken, "email", "left_anti")
-    judged = judged.join(first, "email", "left")
-    dup = F.col("email").isNotNull() & (F.col("_first").isNull() | (F.col("seq") != F.col("_first")))
-    return (judged.withColumn("reason", F.coalesce(F.col("_local"), F.when(dup, F.lit("unique"))))
-            .drop("_local", "_first"))
+        taken = existing.filter(F.col("email").isNotNull()).select(F.col("email").alias("_email")).distinct()
+        first = first.join(taken, "_email", "left_anti")
+    repeated = F.when(F.col("_first").isNull() | (F.col("seq") != F.col("_first")), F.lit("unique"))
+    addressed = addressed.join(first, "_email", "left").withColumn("reason", F.coalesce("_local", repeated))
+    # rows without an e-mail conflict with none, and stay out of the join so that no task gets them all
+    others = judged.filter(F.col("_email").isNull()).withColumn("reason", F.col("_local"))
+    return addressed.drop("_first").unionByName(others).drop("_local", "_email")
 
 
 def ingest_clients(contacts: DataFrame, existing: DataFrame | None = None, loaded_at: dt.datetime | None = None,
@@ -96,13 +98,13 @@ class ClientIngest:
 
     def commit(self, contacts: DataFrame, commit: int | None = None, loaded_at=None) -> None:
         """Judge and store one batch of contacts (rows at or below the committed seq are skipped)."""
-        commits = self.folder.commits()
-        if commit is not None and commit in commits:
+        done = self.folder.last_commit()
+        if commit is not None and self.folder.is_committed(commit):
             return
-        commit = commit if commit is not None else (max(commits) + 1 if commits else 0)
+        commit = commit if commit is not None else (0 if done is None else done + 1)
         last = self.last_seq()
         todo = contacts if last is None else contacts.filter(F.col("seq") > F.lit(last))
-        existing = self.folder.read("clients") if commits else None
+        existing = None if done is None else self.folder.read("clients")
         outcomes, clients = ingest_clients(todo, existing, loaded_at)
         clients = clients.cache()
         self.folder.write("clients", clients, commit)
@@ -121,7 +123,7 @@ class ClientIngest:
 # The per-row outcome (without load times) stated in DuckDB SQL over ``contacts``.
 INGEST_OUTCOME_SQL = """
 WITH j AS (
-  SELECT seq, email,
+  SELECT seq, CASE WHEN length(rtrim(email, ' ')) > 100 THEN email ELSE left(email, 100) END AS email,
          CASE WHEN first_name IS NULL OR last_name IS NULL THEN 'not_null'
               WHEN length(rtrim(first_name, ' ')) > 50 OR length(rtrim(last_name, ' ')) > 50
                 OR length(rtrim(email, ' ')) > 100 OR length(rtrim(phone, ' ')) > 20 THEN 'max_length' END AS local

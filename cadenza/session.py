@@ -64,6 +64,12 @@ def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; any other trouble with the store is an error."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared checkpoint folder for intermediate tables."""
     return _join(ensure_checkpoint_dir(spark), "cadenza-scratch", f"{label}-{uuid.uuid4().hex}")

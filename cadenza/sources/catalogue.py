@@ -21,15 +21,17 @@ def table_scan(spark: SparkSession, location: str, spec: TableSpec | None = None
     return reader.parquet(location)
 
 
-def stream_scan(spark: SparkSession, location: str, spec: TableSpec, max_files_per_trigger: int = 1):
+def stream_scan(spark: SparkSession, location: str, spec: TableSpec, max_files_per_trigger: int | None = None):
     """Read a Parquet table (one file or a folder of files) as a stream of rows."""
     path = location
     if path.endswith(".parquet"):
         # A file stream source lists a folder or a glob; a one-character class turns
         # a single file name into a glob matching only itself.
         path = path[:-1] + "[" + path[-1] + "]"
-    return (spark.readStream.schema(spec.schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+    reader = spark.readStream.schema(spec.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 class Catalogue:

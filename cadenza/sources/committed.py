@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.session import path_exists
+
 
 class CommittedFolder:
     def __init__(self, spark: SparkSession, root: str):
@@ -23,17 +25,16 @@ class CommittedFolder:
         return "/".join([self.root, *parts])
 
     def markers(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path("_commits"))
-        except Exception:
-            return None
+        path = self.path("_commits")
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
-    def commits(self) -> list[int]:
-        m = self.markers()
-        return [] if m is None else sorted(r["commit"] for r in m.select("commit").distinct().collect())
+    def last_commit(self) -> int | None:
+        """The highest committed number.  Commits are made in ascending order."""
+        return self.marker_value("commit")
 
     def is_committed(self, commit: int) -> bool:
-        return commit in self.commits()
+        last = self.last_commit()
+        return last is not None and commit <= last
 
     def marker_value(self, column: str, agg=F.max):
         m = self.markers()
@@ -43,13 +44,9 @@ class CommittedFolder:
 
     def read(self, part: str, schema: T.StructType | None = None) -> DataFrame | None:
         """Committed rows of one part, or an empty frame of ``schema`` when nothing is stored."""
-        commits = self.commits()
-        if commits:
-            try:
-                df = self.spark.read.parquet(self.path(part))
-                return df.filter(F.col("commit").isin(commits)).drop("commit")
-            except Exception:
-                pass
+        last = self.last_commit()
+        if last is not None and path_exists(self.spark, self.path(part)):
+            return self.spark.read.parquet(self.path(part)).filter(F.col("commit") <= last).drop("commit")
         if schema is None:
             return None
         return self.spark.createDataFrame([], schema)

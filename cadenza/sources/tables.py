@@ -7,18 +7,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.functions.durations import parse_duration
 from cadenza.operators.integrity import (check_foreign_key, check_max_length, check_not_null,
                                          check_primary_key, check_unique, union_all)
-from cadenza.session import materialized
+from cadenza.session import materialized, path_exists
 from cadenza.specs import TableSpec
 
 
 def table_exists(spark: SparkSession, location: str) -> bool:
-    try:
-        spark.read.parquet(location).schema
-        return True
-    except Exception:
-        return False
+    return path_exists(spark, location)
 
 
 def create_table(spark: SparkSession, spec: TableSpec, location: str, if_not_exists: bool = True) -> bool:
@@ -53,7 +50,7 @@ def fill_defaults(batch: DataFrame, defaults: dict[str, Column]) -> DataFrame:
 
 def load_time_defaults(columns=("created_at", "updated_at"), at: dt.datetime | None = None) -> dict[str, Column]:
     """One load time, fixed on the driver, for every timestamp default of a load."""
-    stamp = F.lit((at or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None)).cast("timestamp")
+    stamp = F.lit(at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     return {c: stamp for c in columns}
 
 
@@ -80,9 +77,15 @@ def violations(batch: DataFrame, spec: TableSpec, existing: DataFrame | None = N
         parts.append(check_unique(batch, key, existing=None if existing is None else existing.select(*key))
                      .select(F.lit("unique").alias("rule"), F.lit(",".join(key)).alias("detail")))
     for fk in spec.foreign_keys:
-        if parents and fk.parent in parents:
-            parts.append(check_foreign_key(batch, fk.column, parents[fk.parent], fk.parent_column)
-                         .select(F.lit("foreign_key").alias("rule"), F.lit(fk.column).alias("detail")))
+        if fk.parent not in (parents or {}):
+            raise ValueError(f"{fk.column} refers to {fk.parent}, which is not among the parents")
+        parts.append(check_foreign_key(batch, fk.column, parents[fk.parent], fk.parent_column)
+                     .select(F.lit("foreign_key").alias("rule"), F.lit(fk.column).alias("detail")))
+    if spec.duration_column:
+        column = spec.duration_column
+        unreadable = F.col(column).isNotNull() & parse_duration(column).isNull()
+        parts.append(batch.filter(unreadable).limit(1)
+                     .select(F.lit("duration").alias("rule"), F.lit(column).alias("detail")))
     return union_all(parts)
 
 

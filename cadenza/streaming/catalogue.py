@@ -1,12 +1,11 @@
-"""The ordered catalogue load as a stream of rows ordered by batch.
-
-The eight tables arrive as one stream of wide rows (``table_name`` plus the union of
-all columns).  A batch is complete once a row of a later batch has arrived, so each
-micro-batch commits every batch below the highest one it has seen and keeps the rows of
-the highest batch pending; :meth:`CatalogueStream.flush` commits them when input ends.
-Decisions and writes are those of :class:`cadenza.plans.loading.CatalogueLoader`, with
-the micro-batch id as the chunk number, so outcomes never depend on how the stream was
-cut or restarted.
+"""The ordered catalogue load as a stream.
+
+The eight tables arrive as one stream of wide rows (``table_name`` plus the union of all
+columns).  Files of different tables arrive side by side, so a micro-batch says nothing about
+which load batches are complete.  Micro-batches therefore only store their rows; once all
+available input is stored, the batches after the last committed one are decided in order by
+:class:`cadenza.plans.loading.CatalogueLoader`, which numbers its own commits.  Outcomes never
+depend on how the stream was cut or restarted.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.plans.loading import CatalogueLoader
+from cadenza.session import path_exists
 from cadenza.sources.catalogue import stream_scan, table_path
 from cadenza.specs import CATALOGUE
 from cadenza.streaming.runner import run_available
@@ -56,55 +56,30 @@ class CatalogueStream:
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.loader = CatalogueLoader(spark, target)
-
-    def _pending(self) -> DataFrame | None:
-        chunks = self.loader.committed_chunks()
-        if not chunks:
-            return None
-        try:
-            held = self.spark.read.schema(T.StructType(WIDE.fields + [T.StructField("chunk", T.LongType())])).parquet(self.loader._path("_pending"))
-        except Exception:
-            return None
-        return held.filter(F.col("chunk") == F.lit(max(chunks))).drop("chunk")
-
-    def _commit(self, chunk: int, rows: DataFrame, hold_last: bool) -> None:
-        pending = self._pending()
-        if pending is not None:
-            rows = rows.unionByName(pending)
-        rows = rows.cache()
-        top = rows.agg(F.max("batch")).first()[0]
-        if top is None:
-            rows.unpersist()
-            return
-        ready = rows.filter(F.col("batch") < F.lit(top)) if hold_last else rows
-        held = rows.filter(F.col("batch") == F.lit(top)) if hold_last else rows.limit(0)
-        last = self.loader.last_batch()
-        held.write.mode("overwrite").parquet(self.loader._path("_pending", f"chunk={chunk}"))
-        present = {r[0] for r in ready.select("table_name").distinct().collect()}
-        parts = {n: df for n, df in split_wide(ready).items() if n in present}
-        self.loader.commit_rows(chunk, parts, top - 1 if hold_last else top, previous_last=last)
-        rows.unpersist()
+        self.arrived = self.loader._path("_arrived")
 
     def sink(self, batch: DataFrame, epoch: int) -> None:
-        if epoch in self.loader.committed_chunks():
-            return
-        self._commit(epoch, batch, hold_last=True)
+        """Store a micro-batch; a repeated one replaces itself."""
+        batch.write.mode("overwrite").parquet(f"{self.arrived}/epoch={epoch}")
 
-    def flush(self) -> None:
-        chunks = self.loader.committed_chunks()
-        pending = self._pending()
-        if pending is None or pending.limit(1).count() == 0:
+    def commit(self, input_complete: bool) -> None:
+        """Decide and store every complete batch after the last committed one."""
+        if not path_exists(self.spark, self.arrived):
             return
-        self._commit(max(chunks) + 1, self.spark.createDataFrame([], WIDE), hold_last=False)
+        rows, last = self.spark.read.parquet(self.arrived).select(*WIDE.names), self.loader.last_batch()
+        if last is not None:
+            rows = rows.filter(F.col("batch") > last)
+        if not input_complete:
+            rows = rows.filter(F.col("batch") < F.lit(rows.agg(F.max("batch")).first()[0]))
+        self.loader.run(split_wide(rows))
 
     def run(self, stream: DataFrame, input_complete: bool = True) -> None:
-        """Process all available rows; with ``input_complete`` the held-back batch is committed too.
+        """Process all available rows.
 
-        Pass ``input_complete=False`` when more rows of the last batch may still arrive.
+        With ``input_complete=False`` the last batch is held back, as more of its rows may arrive.
         """
         run_available(stream, self.sink, self.loader._path("_checkpoint"))
-        if input_complete:
-            self.flush()
+        self.commit(input_complete)
 
     def result(self) -> DataFrame:
         return self.loader.outcomes()

@@ -57,6 +57,7 @@ class HourlyContactStream:
         return None if max_micros is None else max_micros - self.lateness * 1_000_000
 
     def sink(self, batch: DataFrame, epoch: int) -> None:
+        epoch = 2 * epoch  # the odd numbers are for the ends of input
         if self.folder.is_committed(epoch):
             return
         carry = self._carry()
@@ -96,11 +97,11 @@ class HourlyContactStream:
 
     def flush(self) -> None:
         """Emit every hour not yet emitted; called once the input has ended."""
-        commits = self.folder.commits()
-        if not commits or self.folder.markers().filter(F.col("flushed")).limit(1).count() > 0:
+        last = self.folder.last_commit()
+        if last is None or last % 2:
             return
         carry = self._carry()
-        epoch = max(commits) + 1
+        epoch = last + 1
         self._emit(epoch, self._watermark(carry if carry is not None and carry >= 0 else None), None,
                    everything=True)
         self.folder.commit(epoch, max_micros=int(carry if carry is not None else -1), flushed=True)

@@ -35,10 +35,10 @@ class GenreCountStream:
 
     def result(self, genres: DataFrame) -> DataFrame:
         names = genres.select(F.col("name").alias("genre")).distinct()
-        updates = self.spark.read.parquet(self.folder.path("updates")) if self.folder.commits() else None
-        if updates is None:
+        last = self.folder.last_commit()
+        if last is None:
             return names.withColumn("artists_count", F.lit(0).cast("bigint"))
-        committed = updates.filter(F.col("commit").isin(self.folder.commits()))
+        committed = self.spark.read.parquet(self.folder.path("updates")).filter(F.col("commit") <= last)
         latest = Window.partitionBy("genre").orderBy(F.desc("commit"))
         current = (committed.withColumn("_r", F.row_number().over(latest)).filter("_r = 1")
                    .select("genre", "artists_count"))

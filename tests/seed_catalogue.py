@@ -1,40 +1,29 @@
-"""A small hand-made catalogue with known report answers, as load batches (one per insert statement)."""
+"""A small invented catalogue whose report answers are easy to work out, as load batches."""
 
 from cadenza.specs import CATALOGUE
 
-# Rows in insert order; each list is one insert statement and gets its own batch number.
-GENRES = [[(1, "Рок"), (2, "Поп"), (3, "Хип-хоп"), (4, "Джаз"), (5, "Электроника")]]
-ARTISTS = [[(1, "The Beatles"), (2, "Queen"), (3, "Eminem"), (4, "Louis Armstrong"), (5, "Daft Punk"),
-            (6, "Lady Gaga")], [(7, "Limp Bizkit")]]
-ARTIST_GENRES = [[(1, 1), (1, 2), (2, 1), (3, 3), (4, 4), (5, 5), (6, 2), (6, 5)], [(7, 1)]]
-ALBUMS = [[(1, "Abbey Road", 1969), (2, "A Night at the Opera", 1975), (3, "The Marshall Mathers LP", 2000),
-           (4, "What a Wonderful World", 1967), (5, "Random Access Memories", 2013), (6, "The Fame", 2008)],
-          [(7, "Chocolate Starfish", 2000)]]
-ARTIST_ALBUMS = [[(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 6)], [(7, 8)]]
-TRACKS = [[(1, "Come Together", "00:04:20", 1), (2, "Something", "00:03:03", 1),
-           (3, "Bohemian Rhapsody", "00:05:55", 2), (4, "Love of My Life", "00:03:39", 2),
-           (5, "The Real Slim Shady", "00:04:44", 3), (6, "Stan", "00:06:44", 3),
-           (7, "What a Wonderful World", "00:02:19", 4), (8, "Get Lucky", "00:06:09", 5),
-           (9, "Instant Crush", "00:05:37", 5), (10, "Poker Face", "00:03:57", 6),
-           (11, "Just Dance", "00:04:02", 6), (12, "Bad Romance", "00:04:54", 6)],
-          [(13, "My Generation", "00:03:41", 8)]]
-COMPILATIONS = [[(1, "Greatest Rock Hits", 2010), (2, "Best of 2000s", 2015), (3, "Jazz Classics", 2005),
-                 (4, "Electronic Dance Music", 2018), (5, "Pop Divas", 2019)]]
-COMPILATION_TRACKS = [[(1, 1), (1, 3), (2, 5), (2, 10), (3, 7), (4, 8), (4, 9), (5, 10), (5, 11), (5, 12)],
-                      [(1, 14)]]
-# Later statements: an album of 2020, a link found by names, a compilation and its link by names.
-LATE = [("albums", [(8, "New Album 2020", 2020)]), ("artist_albums", [(2, 8)]),
-        ("compilations", [(6, "Best Rock Hits 2023", 2023)]), ("compilation_tracks", [(6, 3)])]
-
-STATEMENTS = ([("genres", s) for s in GENRES] + [("artists", s) for s in ARTISTS]
-              + [("artist_genres", s) for s in ARTIST_GENRES] + [("albums", s) for s in ALBUMS]
-              + [("artist_albums", s) for s in ARTIST_ALBUMS] + [("tracks", s) for s in TRACKS]
-              + [("compilations", s) for s in COMPILATIONS] + [("compilation_tracks", s) for s in COMPILATION_TRACKS]
-              + LATE)
+# One insert statement each, in load order.  Three refer to rows that are not there yet or never come.
+STATEMENTS = [
+    ("genres", [(1, "Folk"), (2, "Synth"), (3, "Choral"), (4, "Unused")]),
+    ("artists", [(1, "Marrow"), (2, "Tin Harbour"), (3, "Ольха"), (4, "Quill-Bright"), (5, "O'Dane")]),
+    ("artist_genres", [(1, 1), (2, 1), (2, 2), (3, 3), (4, 2)]),
+    ("albums", [(1, "Low Tide", 2019), (2, "Paper Lamps", 2020), (3, "Зимний сад", None)]),
+    ("artist_albums", [(1, 1), (2, 2), (3, 3)]),
+    ("artist_albums", [(5, 4)]),
+    ("tracks", [(1, "My Window", "00:03:30", 1), (2, "Ferry", "00:05:00", 1), (3, "Enemy Lines", "0:07:10", 2),
+                (4, "Мой дом", " 00:07:10", 3), (5, "Salt", "00:02:00", None)]),
+    ("tracks", [(6, "Lost", "00:03:00", 9)]),
+    ("compilations", [(1, "Harbour Songs", 2018), (2, "Night Bus", 2021)]),
+    ("compilation_tracks", [(1, 1), (1, 3), (2, 4)]),
+    ("compilation_tracks", [(2, 7)]),
+    ("albums", [(4, "Second Shore", 2020)]),
+    ("artist_albums", [(1, 4)]),
+    ("compilation_tracks", [(2, 2)]),
+]
 
 
 def seed_tables(spark):
-    """All statements as batches 1, 2, 3, ... in script order, one DataFrame per table."""
+    """All statements as batches 1, 2, 3, ..., one DataFrame per table."""
     rows = {name: [] for name in CATALOGUE}
     for batch, (name, statement) in enumerate(STATEMENTS, start=1):
         rows[name].extend(tuple(r) + (batch,) for r in statement)
