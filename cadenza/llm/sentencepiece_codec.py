@@ -8,6 +8,7 @@ up to that position (Viterbi).  Going back from the end gives the best segmentat
 from __future__ import annotations
 
 import math
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.vocabulary import SPACE, Remembered, read_model, vocabulary
 
-
 def piece_scores(scores: dict[str, float]) -> dict[str, float]:
     """Log probabilities of pieces.
 
@@ -76,16 +76,15 @@ class Segmenter:
 
 @lru_cache(maxsize=2)
 def _encoder(model: bytes) -> Remembered:
+    """The ids of a string as packed 32-bit numbers."""
     words = vocabulary(model)
-    ids = Remembered(Segmenter(words.ids, piece_scores(words.scores), words.bytes, words.unknown).encode)
-    return Remembered(lambda chunk: tuple(chain.from_iterable(map(ids.__getitem__, words.parts(chunk)))))
+    best = Segmenter(words.ids, piece_scores(words.scores), words.bytes, words.unknown)
+    ids = Remembered(lambda part: array("i", best.encode(part)).tobytes())
+    return Remembered(lambda chunk: b"".join(map(ids.__getitem__, words.parts(chunk))))
 
 
-def encode_text(model: bytes, text: str | None) -> list[int]:
-    encoded: list[int] = []
-    for part in map(_encoder(model).__getitem__, vocabulary(model).chunks(text)):
-        encoded += part
-    return encoded
+def encode_text(model: bytes, text: str | None) -> np.ndarray:
+    return np.frombuffer(b"".join(map(_encoder(model).__getitem__, vocabulary(model).chunks(text))), dtype=np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -113,7 +112,7 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: st
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array(encode_text(model, t), dtype=np.int32) for t in texts], dtype="object")
+        return pd.Series([encode_text(model, t) for t in texts], dtype="object")
 
     return docs.withColumn(ids_col, encoded(F.col(text_col)))
 

@@ -52,7 +52,7 @@ class Remembered(dict):
     strings are never kept, so memory stays bounded.
     """
 
-    def __init__(self, compute, limit: int = 500_000, longest: int = 60):
+    def __init__(self, compute, limit: int = 250_000, longest: int = 60):
         super().__init__()
         self.compute, self.limit, self.longest, self.older = compute, limit, longest, {}
 
