@@ -2,9 +2,9 @@
 
 A partial partition is a list of shard sizes.  Differencing takes the two partial partitions
 with the largest spread again and again and adds them in opposite order, largest to smallest,
-until one is left.  The groups are dealt over many tasks; each task differences its own groups
-into one partial partition, and those are differenced in turn, level by level.  No task ever
-holds more than a bounded number of groups, and what goes up a level is one row per shard.
+until one is left.  The few large groups are placed first, in one task.  The others are dealt over
+many tasks, and each task differences its groups together with its share of what the large ones
+take up, so that small groups fill the gaps.  No task holds more than a bounded number of groups.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.texts import whole_text
 from cadenza.session import materialized
 
-#: Partial partitions (at first: groups) that one task differences, about.
+#: Groups that one task differences, about.
 FAN_IN = 20_000
 
 
@@ -58,46 +58,37 @@ def difference(loads: np.ndarray) -> np.ndarray:
     return out
 
 
-def _difference_tasks(items: DataFrame, task: str, shards: int) -> DataFrame:
-    """``(task, item, entry, shard, load)``: items of each task put into its own shards.
+def _difference_tasks(groups: DataFrame, tasks: int, shards: int, taken: list[int]) -> DataFrame:
+    """``(item, shard)``: each task differences its share of the groups, and of what is ``taken``."""
+    seed = np.array(taken, dtype=np.int64) // tasks
 
-    ``items`` has ``item`` and ``loads``, one or ``shards`` sizes.  Entries of size 0 are left out,
-    except those of items that have a single size.
-    """
-    def solve(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("item")
-        single = len(group["loads"].iloc[0]) == 1
-        loads = np.zeros((len(group), shards), dtype=np.int64)
-        loads[:, :1 if single else shards] = np.stack(group["loads"].to_numpy())
+    def solve(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("item")
+        loads = np.zeros((len(own) + 1, shards), dtype=np.int64)
+        loads[:-1, 0], loads[-1] = own["load"], seed
         to = difference(loads)
-        width = 1 if single else shards
-        return pd.DataFrame({
-            "task": group["task"].iloc[0], "item": np.repeat(group["item"].to_numpy(), width),
-            "entry": np.tile(np.arange(width), len(group)), "shard": to[:, :width].ravel(),
-            "load": loads[:, :width].ravel()})
+        named = np.empty(shards, dtype=np.int64)
+        named[to[-1]] = np.arange(shards)  # what is taken stays in its shard
+        return pd.DataFrame({"item": own["item"], "shard": named[to[:-1, 0]]})
 
-    schema = "task long, item string, entry int, shard int, load long"
-    return items.select(F.expr(task).alias("task"), "item", "loads").groupBy("task").applyInPandas(solve, schema)
+    dealt = groups.withColumn("task", F.pmod(F.xxhash64("item"), F.lit(tasks)))
+    return dealt.groupBy("task").applyInPandas(solve, "item string, shard int")
 
 
 def partition_groups(groups: DataFrame, shards: int, fan_in: int = FAN_IN) -> DataFrame:
-    """``(item, shard)`` for ``groups`` of ``(item, load)``, with shards numbered from 0."""
-    tasks = max(1, -(-groups.count() // fan_in))
-    spread = f"pmod(xxhash64(item), {tasks})"
-    placed = materialized(_difference_tasks(groups.withColumn("loads", F.array("load")), spread, shards), "shards-0")
-    found = placed.select("item", "task", "shard")
-    while tasks > 1:
-        partial = placed.groupBy("task", "shard").agg(F.sum("load").alias("load"))
-        rows = partial.groupBy("task").agg(F.map_from_entries(F.collect_list(F.struct("shard", "load"))).alias("by"))
-        every = F.sequence(F.lit(0), F.lit(shards - 1))
-        rows = rows.select(F.col("task").cast("string").alias("item"),
-                           F.transform(every, lambda s: F.coalesce(F.try_element_at("by", s), F.lit(0))).alias("loads"))
-        tasks = -(-tasks // fan_in)
-        placed = materialized(_difference_tasks(rows, f"pmod(cast(item as long), {tasks})", shards), "shards")
-        up = placed.select(F.col("item").cast("long").alias("task"), F.col("entry").alias("shard"),
-                           F.col("task").alias("_task"), F.col("shard").alias("_shard"))
-        found = found.join(up, ["task", "shard"]).select("item", F.col("_task").alias("task"), F.col("_shard").alias("shard"))
-    return found.select("item", "shard")
+    """``(item, shard)`` for ``groups`` of ``(item, load)``, with shards numbered from 0.
+
+    Groups above one ``fan_in``-th of all bytes, which are fewer than ``fan_in``, go first.
+    """
+    n, total = groups.agg(F.count("*"), F.sum("load")).first()
+    tasks = max(1, -(-n // fan_in))
+    if tasks == 1:
+        return _difference_tasks(groups, 1, shards, [0] * shards)
+    large = F.col("load") > total // fan_in
+    first = materialized(_difference_tasks(groups.where(large), 1, shards, [0] * shards), "large-groups")
+    held = {r["shard"]: r["load"] for r in first.join(groups, "item").groupBy("shard").agg(F.sum("load").alias("load")).collect()}
+    rest = _difference_tasks(groups.where(~large), tasks, shards, [held.get(k, 0) for k in range(shards)])
+    return first.unionByName(rest)
 
 
 def _slots(rows: DataFrame, per_part: int) -> DataFrame:

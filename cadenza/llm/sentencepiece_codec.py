@@ -98,7 +98,11 @@ def _pieces(model: bytes) -> tuple[list[bytes], bytes]:
 
 
 def decode_ids(model: bytes, ids) -> str:
-    """The text of a list of ids.  Bytes that form no character become U+FFFD."""
+    """The text of a list of ids.
+
+    Bytes that form no character become U+FFFD.  The vocabulary writes a space as U+2581, so that
+    character comes back as a space.
+    """
     pieces, prefix = _pieces(model)
     return b"".join(map(pieces.__getitem__, ids)).removeprefix(prefix).decode("utf-8", "replace")
 

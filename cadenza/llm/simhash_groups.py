@@ -90,6 +90,7 @@ def near_links(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     def linked(groups: pd.Series) -> pd.Series:
         return pd.Series([[{"src": a, "dst": b} for a, b in spanning_links(np.asarray(g, dtype=np.int64))] for g in groups])
 
+    crowded = max(crowded, 2 ** 7)  # up to seven free bits can be left that no mask covers
     masks = covering_masks(list(range(BITS)))
     table = prints.select("fp", F.explode(F.array(*[F.lit(_signed(m)).cast("long") for m in masks])).alias("mask"))
     found = None

@@ -84,13 +84,15 @@ def test_masks_cover_all_differences():
 
 def test_crowded_buckets_lose_no_link(spark):
     rng = random.Random(1)
-    values = {rng.getrandbits(64) for _ in range(3)}
-    values |= {v ^ sum(1 << b for b in rng.sample(range(20), 2)) for v in values for _ in range(60)}
+    values = {rng.getrandbits(64) for _ in range(2)}
+    values |= {v ^ sum(1 << b for b in rng.sample(range(30), 2)) for v in values for _ in range(300)}
     prints = spark.createDataFrame([(simhash_groups._signed(v),) for v in values], "fp long")
     links = [(r["src"] % 2 ** 64, r["dst"] % 2 ** 64) for r in simhash_groups.near_links(prints, crowded=10).collect()]
     assert all((a ^ b).bit_count() <= 3 for a, b in links)
     root = {v: v for v in values}
-    for _ in values:
+    before = None
+    while before != root:
+        before = dict(root)
         for a, b in links:
             root[a] = root[b] = min(root[a], root[b])
     want = brute.groups([(v, v) for v in sorted(values)])
@@ -105,7 +107,7 @@ def test_token_counts_equal_the_library(docs, model):
 
 def test_encoding_round_trip(docs, model):
     got = sentencepiece_codec.decode(sentencepiece_codec.encode(docs, model), model)
-    assert got.where(~F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))).count() == 0
+    assert got.where(~F.col("decoded").eqNullSafe(F.translate(F.coalesce("text", F.lit("")), "▁", " "))).count() == 0
 
 
 def test_best_segmentation_equals_all_segmentations():
