@@ -34,10 +34,9 @@ def with_length(docs: DataFrame) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
-    docs = sentencepiece_codec.encode(_table(spark, folder, "documents"), model_path())
-    return sentencepiece_codec.decode(docs, model_path()).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-        (F.col("decoded") == whole_text("text")).alias("restored"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return sentencepiece_codec.encode(docs, model_path(), restored_col="restored").select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "restored")
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

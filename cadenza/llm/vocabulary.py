@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from operator import add
 
 import sentencepiece
 
@@ -41,8 +42,10 @@ class Vocabulary:
 
     def parts(self, chunk: str) -> list[str]:
         """``chunk`` cut between characters that stand side by side in no piece."""
+        if self.neighbours.issuperset(map(add, chunk, chunk[1:])):
+            return [chunk]
         cuts = [i for i in range(1, len(chunk)) if chunk[i - 1:i + 1] not in self.neighbours]
-        return [chunk[a:b] for a, b in zip([0, *cuts], [*cuts, len(chunk)])] if cuts else [chunk]
+        return [chunk[a:b] for a, b in zip([0, *cuts], [*cuts, len(chunk)])]
 
 
 class Remembered(dict):

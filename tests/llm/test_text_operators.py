@@ -110,6 +110,18 @@ def test_encoding_round_trip(docs, model):
     assert got.where(~F.col("decoded").eqNullSafe(F.translate(F.coalesce("text", F.lit("")), "▁", " "))).count() == 0
 
 
+def test_encoding_tells_what_it_restored(spark, model, monkeypatch):
+    monkeypatch.setattr(sentencepiece_codec, "BATCH", 8)
+    texts = [None, "", " two  spaces\n", "plain words", "plain words", "x\u2581y", "\U0001f984" * 3000]
+    rows = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id int, text string, token_ids string")
+    got = {r["doc_id"]: r for r in sentencepiece_codec.encode(rows.coalesce(1), model, restored_col="same").collect()}
+    assert [got[i]["same"] for i in range(len(texts))] == [True, True, True, True, True, False, True]
+    assert got[0]["token_ids"] == got[1]["token_ids"] == []
+    assert got[3]["token_ids"] == got[4]["token_ids"] != []
+    assert got[0]["text"] is None
+    assert sentencepiece_codec.encode(rows.limit(0), model).collect() == []
+
+
 def test_best_segmentation_equals_all_segmentations():
     scores = {"a": -2.0, "b": -2.5, "ab": -3.0, "ba": -4.0, "aba": -5.5, "bab": -4.5}
     segmenter = sentencepiece_codec.Segmenter({p: i for i, p in enumerate(scores)}, scores, {}, 99)
