@@ -24,18 +24,16 @@ def check_not_null(df: DataFrame, cols, keep: list[str] | None = None) -> DataFr
 
     An empty string is a value and passes.
     """
-    keep = keep or []
-    return union_all([
-        df.filter(F.col(c).isNull()).select(*keep, F.lit(c).alias("column_name")) for c in cols])
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]))
+    return df.select(*(keep or []), F.explode(missing).alias("column_name"))
 
 
 def check_max_length(df: DataFrame, limits: dict[str, int], keep: list[str] | None = None) -> DataFrame:
     """One row per value longer than its limit after trailing spaces are dropped."""
-    keep = keep or []
-    return union_all([
-        df.filter(over_limit(c, n)).select(*keep, F.lit(c).alias("column_name"),
-                                           stored_length(c).cast("int").alias("length"))
-        for c, n in limits.items()])
+    too_long = F.array_compact(F.array(*[
+        F.when(over_limit(c, n), F.struct(F.lit(c).alias("column_name"), stored_length(c).cast("int").alias("length")))
+        for c, n in limits.items()]))
+    return df.select(*(keep or []), F.inline(too_long))
 
 
 def check_primary_key(df: DataFrame, cols: list[str], existing: DataFrame | None = None) -> DataFrame:
