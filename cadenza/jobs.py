@@ -312,6 +312,17 @@ def clients_after_ingest(spark, root, target: str | None = None):
     return ingest.clients()
 
 
+def clients_with_added_phones(spark, root, target: str | None = None):
+    """Clients with the phones of all their sign-ups; rejected sign-ups written aside with their reason."""
+    from cadenza.plans.contacts import clients_with_phones
+    from cadenza.session import output_location
+    out = target or output_location(spark, "clients-with-phones")
+    clients, rejected = clients_with_phones(Catalogue(spark, root).contacts)
+    clients.write.mode("errorifexists").parquet(f"{out}/clients")
+    rejected.write.mode("errorifexists").parquet(f"{out}/rejected")
+    return spark.read.parquet(f"{out}/clients")
+
+
 # ---------------------------------------------------------------- maintenance
 
 def cascade_delete_albums(spark, root, target: str | None = None):
@@ -349,6 +360,40 @@ def resolve_named_links(spark, root, target: str | None = None):
     return resolved.select("request_id", "from_id", "to_id", "status")
 
 
+def _with_added(cat: Catalogue, names, target: str) -> dict[str, DataFrame]:
+    """Catalogue tables together with the rows that earlier runs added under ``target``."""
+    from cadenza.session import path_exists
+    from cadenza.sources.catalogue import table_scan
+    tables = {}
+    for name in names:
+        tables[name] = cat.table(name)
+        if path_exists(cat.spark, f"{target}/{name}"):
+            tables[name] = tables[name].unionByName(table_scan(cat.spark, f"{target}/{name}", CATALOGUE[name]))
+    return tables
+
+
+def append_named_links(spark, root, target: str | None = None):
+    """Links asked for by name appended once each; pairs already linked and unclear names refused."""
+    from cadenza.plans import maintenance
+    from cadenza.session import materialized, output_location
+    cat, out = Catalogue(spark, root), target or output_location(spark, "named-links")
+    resolved = materialized(maintenance.resolve_named_links(cat.named_links, cat.artists, cat.albums,
+                                                            cat.compilations, cat.tracks), "resolved-links")
+    stored = _with_added(cat, ["artist_albums", "compilation_tracks"], out)
+    return maintenance.append_named_links(resolved, stored, out)
+
+
+def register_missing_names(spark, root, target: str | None = None):
+    """Artists, albums and compilations that link requests name but the catalogue lacks, inserted by name."""
+    from cadenza.plans import maintenance
+    from cadenza.session import materialized, output_location
+    cat, out = Catalogue(spark, root), target or output_location(spark, "registered-names")
+    stored = _with_added(cat, maintenance.NAMED_TABLES, out)
+    names = materialized(maintenance.missing_names(cat.named_links, stored), "missing-names")
+    maintenance.register_names(names, out)
+    return names
+
+
 def jdbc_roundtrip_tracks(spark, root, url: str | None = None, properties: dict | None = None,
                           partitions: int = 4):
     """Copy tracks to a database table and back; defaults to an in-process Derby database."""
@@ -393,6 +438,13 @@ def artist_pairs_on_compilations(spark, root):
     return network.artist_pairs_on_compilations(cat.artist_albums, cat.tracks, cat.compilation_tracks)
 
 
+def artist_similarity(spark, root):
+    """Artists on common compilations, ranked by shared genres, then by shared compilations."""
+    from cadenza.plans import network
+    cat = Catalogue(spark, root)
+    return network.artist_similarity(cat.artist_genres, cat.artist_albums, cat.tracks, cat.compilation_tracks)
+
+
 def predict_missing_artist_genres(spark, root):
     """Top genre suggestions for artists without genre links, from album and compilation co-artists."""
     from cadenza.plans import network

@@ -35,6 +35,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     takes the smallest label among its neighbours, the old label's root adopts it too,
     and labels jump to their label's label.  Labels only decrease and always name a node
     of the same component, so the fixpoint is the component minimum.
+
+    Most nodes of a large component carry one label.  The table of labels that still move is
+    therefore written before the jump: it is small enough to broadcast, or else a plain table
+    against which adaptive execution can split the large label.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialized(both.distinct(), "cc-edges")
@@ -42,20 +46,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         neighbour_min = (both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("_l")), "src")
                          .groupBy(F.col("dst").alias("node")).agg(F.min("_l").alias("_m")))
-        stepped = (labels.join(neighbour_min, "node", "left")
-                   .select("node", F.col("label").alias("_old"),
-                           F.least("label", F.coalesce("_m", "label")).alias("label")))
+        stepped = (labels.select("node", F.col("label").alias("_old")).join(neighbour_min, "node", "left")
+                   .select("node", "_old", F.least("_old", F.coalesce("_m", "_old")).alias("label")))
         hooks = stepped.groupBy(F.col("_old").alias("node")).agg(F.min("label").alias("_hook"))
-        hooked = (stepped.join(hooks, "node", "left")
-                  .select("node", F.least("label", F.coalesce("_hook", "label")).alias("label")))
-        jumped = (hooked.alias("a").join(hooked.select(F.col("node").alias("_ln"), F.col("label").alias("_ll")),
-                                          F.col("label") == F.col("_ln"), "left")
-                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        new = materialized(jumped, "cc-labels")
-        changed = (new.join(labels.select("node", F.col("label").alias("_prev")), "node")
-                   .filter(F.col("label") != F.col("_prev")).limit(1).count())
-        labels = new
-        if changed == 0:
+        hooked = materialized(stepped.join(hooks, "node", "left")
+                              .select("node", "_old", F.least("label", F.coalesce("_hook", "label")).alias("label")),
+                              "cc-hooked")
+        used = hooked.select(F.col("label").alias("node")).distinct()
+        moving = materialized(hooked.filter(F.col("label") < F.col("node")).join(used, "node", "left_semi")
+                              .select(F.col("node").alias("label"), F.col("label").alias("_next")), "cc-moving")
+        new = materialized(hooked.join(moving, "label", "left")
+                           .select("node", "_old", F.coalesce("_next", "label").alias("label")), "cc-labels")
+        labels = new.select("node", "label")
+        if new.filter(F.col("label") != F.col("_old")).isEmpty():
             return labels.withColumnRenamed("label", "component")
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from cadenza.functions.ids import assign_ids
 from cadenza.functions.text import as_stored, cut_to_limit, over_limit
+from cadenza.session import materialized
 from cadenza.sources.committed import CommittedFolder
 from cadenza.specs import CLIENT_LIMITS, CLIENTS
 
@@ -77,6 +78,33 @@ def ingest_clients(contacts: DataFrame, existing: DataFrame | None = None, loade
     return outcomes, clients
 
 
+def clients_with_phones(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Returns ``(clients, rejected)``, where a repeated sign-up adds its phone to the client it repeats.
+
+    ``clients``: id, first_name, last_name, email, phones (different ones by first arrival) and
+    signups; ids, names and e-mails are those of :func:`ingest_clients`.  ``rejected``: the
+    sign-ups that break a rule of their own, with the ``reason``.
+    """
+    outcomes, clients = ingest_clients(contacts)
+    clients = materialized(clients, "clients")
+    judged = outcomes.select("seq", "reason")
+    rejected = contacts.join(judged.filter(F.col("reason").isin("not_null", "max_length")), "seq")
+    valid = contacts.filter(F.col("email").isNotNull()).join(
+        judged.filter(F.col("reason").isNull() | (F.col("reason") == "unique")), "seq")
+    # one row per e-mail and phone first, so that a much repeated address is reduced before it is gathered
+    per_phone = (valid.groupBy(cut_to_limit("email", CLIENT_LIMITS["email"]).alias("email"),
+                               cut_to_limit("phone", CLIENT_LIMITS["phone"]).alias("phone"))
+                 .agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("n")))
+    given = F.array_sort(F.collect_list(F.when(F.col("phone").isNotNull(), F.struct("seq", "phone"))))
+    per_email = per_phone.groupBy("email").agg(given.alias("given"), F.sum("n").alias("signups"))
+    named = ["id", "first_name", "last_name", "email"]
+    addressed = (clients.filter(F.col("email").isNotNull()).join(per_email, "email")
+                 .select(*named, F.col("given.phone").alias("phones"), "signups"))
+    others = clients.filter(F.col("email").isNull()).select(
+        *named, F.array_compact(F.array("phone")).alias("phones"), F.lit(1).cast("bigint").alias("signups"))
+    return addressed.unionByName(others), rejected
+
+
 class ClientIngest:
     """Committed ingest into ``<target>``: ``clients``, ``rejected`` and ``outcomes`` parts."""
 

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.durations import parse_duration
+from cadenza.functions.ids import assign_ids
+from cadenza.functions.text import cut_to_limit, email_key, over_limit
 from cadenza.operators.cascade import cascade_delete, survivors
-from cadenza.specs import CATALOGUE
+from cadenza.session import materialized
+from cadenza.sources.tables import bulk_append, create_table
+from cadenza.specs import CATALOGUE, NAME_LIMIT
 
 HOT_ARTIST = "Velmar Quisto"
 
@@ -138,6 +142,68 @@ def append_resolved_links(resolved: DataFrame, out: str) -> None:
     resolved.filter(F.col("status") != "resolved").write.mode("append").parquet(f"{out}/unresolved")
 
 
+#: Link table and its two columns for each kind of link request.
+LINK_TARGETS = {"artist_album": ("artist_albums", "artist_id", "album_id"),
+                "compilation_track": ("compilation_tracks", "compilation_id", "track_id")}
+
+
+def append_named_links(resolved: DataFrame, stored: dict[str, DataFrame], out: str) -> DataFrame:
+    """Append the pairs of ``resolved`` requests that no link table in ``stored`` holds yet.
+
+    The first request for a pair gets it appended under ``out``; later ones find that it exists.
+    Refused requests are written aside.  Returns ``request_id, from_id, to_id, outcome``.
+    """
+    pair = ["link", "from_id", "to_id"]
+    asked = (resolved.filter(F.col("status") == "resolved").groupBy(*pair)
+             .agg(F.min("request_id").alias("request_id")))
+    held = reduce(lambda a, b: a.unionByName(b), [
+        stored[table].select(F.lit(link).alias("link"), F.col(src).alias("from_id"), F.col(dst).alias("to_id"))
+        for link, (table, src, dst) in LINK_TARGETS.items()])
+    new = materialized(asked.join(held, pair, "left_anti"), "new-links")
+    outcome = (F.when(F.col("status") != "resolved", F.col("status"))
+               .when(F.col("_new"), F.lit("appended")).otherwise(F.lit("exists")))
+    judged = materialized(
+        resolved.join(new.select("request_id", F.lit(True).alias("_new")), "request_id", "left")
+        .select("request_id", "from_id", "to_id", outcome.alias("outcome")), "link-outcomes")
+    for link, (table, src, dst) in LINK_TARGETS.items():
+        rows = new.filter(F.col("link") == link).select(F.col("from_id").alias(src), F.col("to_id").alias(dst))
+        bulk_append(rows, CATALOGUE[table], f"{out}/{table}")
+    judged.filter(F.col("outcome") != "appended").write.mode("append").parquet(f"{out}/refused")
+    return judged
+
+
+#: Tables that link requests name, their name column, and the requests and side that name them.
+NAMED_TABLES = {"artists": ("name", "artist_album", "from_name"),
+                "albums": ("title", "artist_album", "to_name"),
+                "compilations": ("title", "compilation_track", "from_name")}
+
+
+def missing_names(named_links: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, id, name)`` of artists, albums and compilations that requests name but no table has.
+
+    Names are compared without case and white space around them.  Ids go on from the largest
+    stored one, in the order of the first request for each name.
+    """
+    parts = []
+    for table, (column, link, side) in NAMED_TABLES.items():
+        asked = named_links.filter((F.col("link") == link) & (email_key(side) != "") & ~over_limit(side, NAME_LIMIT))
+        first = (asked.groupBy(email_key(side).alias("_key"))
+                 .agg(F.min(F.struct("request_id", cut_to_limit(side, NAME_LIMIT).alias("name"))).alias("_first")))
+        known = stored[table].filter(F.col(column).isNotNull()).select(email_key(column).alias("_key")).distinct()
+        new = materialized(first.join(known, "_key", "left_anti").select("_first.*"), "new-names")
+        after = stored[table].agg(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
+        parts.append(assign_ids(new, "request_id", start=after).select(F.lit(table).alias("table_name"), "id", "name"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def register_names(names: DataFrame, out: str) -> None:
+    """Insert rows that give only id and name into the tables under ``out``, which are created if absent."""
+    for table, (column, _, _) in NAMED_TABLES.items():
+        create_table(names.sparkSession, CATALOGUE[table], f"{out}/{table}")
+        rows = names.filter(F.col("table_name") == table).select("id", F.col("name").alias(column))
+        bulk_append(rows, CATALOGUE[table], f"{out}/{table}")
+
+
 RESOLVE_NAMED_LINKS_SQL = """
 WITH ar AS (SELECT name AS n, count(DISTINCT id) AS c, min(id) AS i FROM artists WHERE name IS NOT NULL GROUP BY name),
 al AS (SELECT title AS n, count(DISTINCT id) AS c, min(id) AS i FROM albums WHERE title IS NOT NULL GROUP BY title),
@@ -168,7 +234,7 @@ def run_reports(spark: SparkSession, reports: dict, out: str) -> DataFrame:
             build().write.mode("errorifexists").parquet(f"{out}/{name}")
             return name, None
         except Exception:
-            return name, traceback.format_exc()[-2000:]
+            return name, traceback.format_exc()
 
     # Reports are independent jobs, so they run concurrently.
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators.graph import bfs_hops, connected_components, star_edges
 from cadenza.plans.catalogue_stats import album_artists, compilation_albums
+from cadenza.session import materialized
 
 HOT_ARTIST_ID = 2
 
@@ -16,7 +17,8 @@ def artist_collaboration_clusters(artist_albums: DataFrame) -> DataFrame:
     nodes = artist_albums.filter(F.col("artist_id").isNotNull()).select(F.col("artist_id").alias("node")).distinct()
     edges = star_edges(artist_albums, "artist_id", "album_id")
     comp = connected_components(nodes, edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    # written first, so that the largest cluster can be split over tasks when it meets its size
+    sizes = materialized(comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster-sizes")
     return comp.join(sizes, "component").select(F.col("node").alias("artist_id"),
                                                 F.col("component").alias("cluster"), "cluster_size")
 
@@ -56,6 +58,48 @@ FROM ca a JOIN ca b ON a.compilation_id = b.compilation_id AND a.artist_id < b.a
 GROUP BY 1, 2
 """
 
+def artist_similarity(artist_genres: DataFrame, artist_albums: DataFrame, tracks: DataFrame,
+                      compilation_tracks: DataFrame) -> DataFrame:
+    """For each artist, those it shares compilations with, ranked by shared genres, then compilations.
+
+    An artist's rank list is not sorted as a whole: its rows are counted per pair of scores first,
+    and only those counts are summed in order, so an artist with very many partners is no burden.
+    """
+    pairs = artist_pairs_on_compilations(artist_albums, tracks, compilation_tracks)
+    genres = (artist_genres.filter(F.col("artist_id").isNotNull()).groupBy("artist_id")
+              .agg(F.collect_set("genre_id").alias("genres")))
+    of_a = genres.select(F.col("artist_id").alias("artist_a"), F.col("genres").alias("_a"))
+    of_b = genres.select(F.col("artist_id").alias("artist_b"), F.col("genres").alias("_b"))
+    shared = F.coalesce(F.size(F.array_intersect("_a", "_b")), F.lit(0)).cast("bigint")
+    scored = (pairs.join(of_a, "artist_a", "left").join(of_b, "artist_b", "left")
+              .select("artist_a", "artist_b", F.when(F.col("_a").isNotNull() & F.col("_b").isNotNull(), shared)
+                      .otherwise(F.lit(0)).cast("bigint").alias("shared_genres"),
+                      F.col("compilations").alias("shared_compilations")))
+    both_ways = F.explode(F.array(
+        F.struct(F.col("artist_a").alias("artist_id"), F.col("artist_b").alias("similar_id")),
+        F.struct(F.col("artist_b").alias("artist_id"), F.col("artist_a").alias("similar_id"))))
+    scores = ["shared_genres", "shared_compilations"]
+    rows = materialized(scored.select(both_ways.alias("pair"), *scores).select("pair.*", *scores), "similar-artists")
+    better = (Window.partitionBy("artist_id").orderBy(*[F.desc(c) for c in scores])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = materialized(rows.groupBy("artist_id", *scores).agg(F.count(F.lit(1)).alias("_n"))
+                         .select("artist_id", *scores, (F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).alias("rank")),
+                         "similar-artist-ranks")
+    return rows.join(ranks, ["artist_id", *scores]).select("artist_id", "similar_id", *scores, "rank")
+
+
+ARTIST_SIMILARITY_SQL = """
+WITH ca AS (SELECT DISTINCT ct.compilation_id AS c, aa.artist_id AS a FROM compilation_tracks ct
+            JOIN tracks t ON t.id = ct.track_id JOIN artist_albums aa ON aa.album_id = t.album_id
+            WHERE ct.compilation_id IS NOT NULL AND aa.artist_id IS NOT NULL),
+g AS (SELECT DISTINCT artist_id AS a, genre_id AS g FROM artist_genres WHERE genre_id IS NOT NULL),
+p AS (SELECT x.a AS a, y.a AS b, count(*) AS n FROM ca x JOIN ca y ON x.c = y.c AND x.a <> y.a GROUP BY 1, 2),
+s AS (SELECT p.a, p.b, p.n, count(h.g) AS shared FROM p LEFT JOIN g ON g.a = p.a
+      LEFT JOIN g h ON h.a = p.b AND h.g = g.g GROUP BY 1, 2, 3)
+SELECT a AS artist_id, b AS similar_id, shared AS shared_genres, n AS shared_compilations,
+       rank() OVER (PARTITION BY a ORDER BY shared DESC, n DESC) AS rank FROM s
+"""
+
 ARTIST_HOPS_SQL = """
 WITH RECURSIVE aa AS (SELECT DISTINCT artist_id, album_id FROM artist_albums WHERE artist_id IS NOT NULL),
 nb AS (SELECT DISTINCT x.artist_id AS a, y.artist_id AS b FROM aa x JOIN aa y ON x.album_id = y.album_id

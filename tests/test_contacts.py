@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cadenza.plans.contacts import INGEST_OUTCOME_SQL, ClientIngest, ingest_clients
+from cadenza.plans.contacts import INGEST_OUTCOME_SQL, ClientIngest, clients_with_phones, ingest_clients
 from cadenza.sources.catalogue import Catalogue
 from cadenza.specs import CONTACTS
 from tests.compare import assert_same_rows, data_dir, duck_rows
@@ -56,3 +56,16 @@ def test_rerun_continues_without_repeated_ids(spark, tmp_path):
     assert sorted(ingest.outcomes().collect()) == sorted(whole.collect())
     ids = ingest.clients().select("id")
     assert ids.count() == ids.distinct().count() == whole.filter("accepted").count()
+
+
+def test_repeated_sign_ups_add_their_phones(spark):
+    # made-up sign-ups
+    rows = [(1, "Ada", "A", "a@x", "11"), (2, "Bo", "B", None, None), (3, "Ada", "Z", "a@x", "12"),
+            (4, None, "C", "c@x", "13"), (5, "Cy", "C", "c@x", None), (6, "Ada", "A", "a@x", "11"),
+            (7, "Di", "D", "A@x", "14"), (8, "Ed", "E", "a@x", "9" * 21), (9, "Fi", "F", None, "15"), (10, "Ada", "A", "a@x", "10")]
+    contacts = spark.createDataFrame(rows, "seq bigint, first_name string, last_name string, email string, phone string")
+    clients, rejected = clients_with_phones(contacts)
+    assert sorted(tuple(r) for r in clients.collect()) == [
+        (1, "Ada", "A", "a@x", ["11", "12", "10"], 4), (2, "Bo", "B", None, [], 1), (3, "Cy", "C", "c@x", [], 1),
+        (4, "Di", "D", "A@x", ["14"], 1), (5, "Fi", "F", None, ["15"], 1)]
+    assert {(r["seq"], r["reason"]) for r in rejected.collect()} == {(4, "not_null"), (8, "max_length")}

@@ -80,3 +80,44 @@ def test_failed_report_does_not_stop_others(spark, tmp_path):
         spark, {"ok": lambda: spark.range(3), "broken": broken}, out).collect()}
     assert got == {"ok": 3, "broken": None}
     assert spark.read.parquet(f"{out}/_failures").count() == 1
+
+
+def _invented_catalogue(spark, root):
+    """A made-up catalogue: a shared artist name, a stored link, and requests that repeat and miss names."""
+    tables = {
+        "artists": ("id bigint, name string, batch bigint", [(1, "Ada", 0), (2, "Bo", 0), (3, "Bo", 0)]),
+        "albums": ("id bigint, title string, release_year int, batch bigint", [(7, "Dawn", 2001, 0), (9, "Dusk", None, 0)]),
+        "compilations": ("id bigint, title string, release_year int, batch bigint", []),
+        "tracks": ("id bigint, title string, duration string, album_id bigint, batch bigint", [(5, "Rain", "0:03:00", 7, 0)]),
+        "artist_albums": ("artist_id bigint, album_id bigint, batch bigint", [(1, 7, 0), (1, 7, 0), (None, 9, 0)]),
+        "compilation_tracks": ("compilation_id bigint, track_id bigint, batch bigint", []),
+        "named_links": ("request_id bigint, link string, from_name string, to_name string", [
+            (1, "artist_album", "Ada", "Dawn"), (2, "artist_album", "Ada", "Dusk"), (3, "artist_album", "Ada", "Dusk"),
+            (4, "artist_album", "Bo", "Nowhere"), (5, "artist_album", None, "Dawn"), (6, "artist_album", " ada ", " NOWHERE"),
+            (7, "compilation_track", "Best", "Rain"), (8, "artist_album", "Cy" + " " * 120, " "),
+            (9, "artist_album", "x" * 101, "Dawn"), (10, "compilation_track", "best", "Snow")]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+
+
+def test_named_links_are_appended_once(spark, tmp_path):
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _invented_catalogue(spark, root)
+    first = {r["request_id"]: tuple(r)[1:] for r in jobs.append_named_links(spark, root, out).collect()}
+    assert first == {
+        1: (1, 7, "exists"), 2: (1, 9, "appended"), 3: (1, 9, "exists"), 4: (None, None, "ambiguous"),
+        5: (None, 7, "missing"), 6: (None, None, "missing"), 7: (None, 5, "missing"), 8: (None, None, "missing"),
+        9: (None, 7, "missing"), 10: (None, None, "missing")}
+    again = jobs.append_named_links(spark, root, out)
+    assert again.filter("outcome = 'appended'").isEmpty()
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/artist_albums").select("artist_id", "album_id").collect()] == [(1, 9)]
+
+
+def test_missing_names_are_registered_once(spark, tmp_path):
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _invented_catalogue(spark, root)
+    got = {tuple(r) for r in jobs.register_missing_names(spark, root, out).collect()}
+    assert got == {("artists", 4, "Cy" + " " * 98), ("albums", 10, "Nowhere"), ("compilations", 1, "Best")}
+    assert jobs.register_missing_names(spark, root, out).isEmpty()
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/albums").collect()] == [(10, "Nowhere", None, None)]
