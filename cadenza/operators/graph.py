@@ -36,9 +36,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     and labels jump to their label's label.  Labels only decrease and always name a node
     of the same component, so the fixpoint is the component minimum.
 
-    Most nodes of a large component carry one label.  The table of labels that still move is
-    therefore written before the jump: it is small enough to broadcast, or else a plain table
-    against which adaptive execution can split the large label.
+    Most nodes of a large component carry one label.  The jump therefore looks labels up in the
+    table that the round before wrote, against which adaptive execution can split a large label.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialized(both.distinct(), "cc-edges")
@@ -49,13 +48,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         stepped = (labels.select("node", F.col("label").alias("_old")).join(neighbour_min, "node", "left")
                    .select("node", "_old", F.least("_old", F.coalesce("_m", "_old")).alias("label")))
         hooks = stepped.groupBy(F.col("_old").alias("node")).agg(F.min("label").alias("_hook"))
-        hooked = materialized(stepped.join(hooks, "node", "left")
-                              .select("node", "_old", F.least("label", F.coalesce("_hook", "label")).alias("label")),
-                              "cc-hooked")
-        used = hooked.select(F.col("label").alias("node")).distinct()
-        moving = materialized(hooked.filter(F.col("label") < F.col("node")).join(used, "node", "left_semi")
-                              .select(F.col("node").alias("label"), F.col("label").alias("_next")), "cc-moving")
-        new = materialized(hooked.join(moving, "label", "left")
+        hooked = (stepped.join(hooks, "node", "left")
+                  .select("node", "_old", F.least("label", F.coalesce("_hook", "label")).alias("label")))
+        moved = labels.filter(F.col("label") < F.col("node")).select(F.col("node").alias("label"), F.col("label").alias("_next"))
+        new = materialized(hooked.join(moved, "label", "left")
                            .select("node", "_old", F.coalesce("_next", "label").alias("label")), "cc-labels")
         labels = new.select("node", "label")
         if new.filter(F.col("label") != F.col("_old")).isEmpty():
