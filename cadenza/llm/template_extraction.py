@@ -6,6 +6,9 @@ occurrence vector form an equivalence class; a class in most pages of a host is
 template, and what stands between its tokens are slots.  The main text is the content of those
 slots that lie in the article and not in a menu, footer, advert or the like.
 
+An article that many urls of a host carry repeats like a template, but is none: pages with the same
+content count once, and nothing in an article or main element is taken for template text.
+
 Occurrence vectors are compared by a hash that adds up over pages, so a host's pages are never
 brought together, however many there are.
 """
@@ -85,42 +88,46 @@ def _token(*parts: object) -> int:
     return xxhash.xxh64_intdigest("\n".join(map(str, parts)).encode("utf-8", "replace")) - (1 << 63)
 
 
-def template_tokens(page: str | None) -> list[int]:
-    """The page's places and texts, each with how often it occurs."""
+def template_tokens(page: str | None) -> tuple[int, list[int]]:
+    """A hash of the page's texts outside menus and the like, and its tokens.
+
+    Tokens are its places and texts, each with how often it occurs.
+    """
     found = blocks(page)
     counts = Counter(place for place, _ in found) + Counter(found)
-    return [_token(token, n) for token, n in counts.items()]
+    content = _token(*(text for place, text in found if not place.startswith("-")))
+    return content, [_token(token, n) for token, n in counts.items()]
 
 
 def main_text(page: str | None, constant: frozenset[int] = frozenset()) -> str:
     """The page's slots outside menus and the like, joined by spaces; only its articles, if it has any.
 
-    ``constant`` holds tokens of the host's template, whose texts are left out.
+    ``constant`` holds tokens of the host's template, whose texts are left out unless they lie in an article.
     """
     found = blocks(page)
     counts = Counter(found) if constant else Counter()
-    kept = [(place, text) for place, text in found if not place.startswith("-")
-            and not (constant and _token((place, text), counts[place, text]) in constant)]
-    articles = [text for place, text in kept if place.startswith("+")]
-    return " ".join(articles or [text for _, text in kept])
+    articles = [text for place, text in found if place.startswith("+")]
+    return " ".join(articles or [
+        text for place, text in found if not place.startswith("-")
+        and not (constant and _token((place, text), counts[place, text]) in constant)])
 
 
-def deduce_templates(pages: DataFrame, id_col: str, url_col: str, html_col: str, support: float = 0.5,
-                     least_pages: int = 5) -> DataFrame:
+def deduce_templates(pages: DataFrame, url_col: str, html_col: str, support: float = 0.5, least_pages: int = 5) -> DataFrame:
     """``(host, template)``: tokens of the equivalence classes in at least ``support`` of a host's pages.
 
-    A class needs two tokens and ``least_pages`` pages.
+    A class needs two tokens and ``least_pages`` pages.  Pages of a host with the same content are one page.
     """
-    @F.pandas_udf("array<long>")
-    def tokens(texts: pd.Series) -> pd.Series:
-        return pd.Series([template_tokens(t) for t in texts], dtype="object")
+    @F.pandas_udf("struct<content:long,tokens:array<long>>")
+    def read(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([template_tokens(t) for t in texts], columns=["content", "tokens"])
 
-    hosted = pages.select(host_of(F.col(url_col)).alias("host"), F.xxhash64(id_col, url_col).alias("page"),
-                          tokens(F.col(html_col)).alias("tokens"))
+    hosted = pages.select(host_of(F.col(url_col)).alias("host"), read(F.col(html_col)).alias("page"))
+    contents = materialized(hosted.groupBy("host", F.col("page.content").alias("content"))
+                            .agg(F.min("page.tokens").alias("tokens")), "page-contents")
     vectors = materialized(
-        hosted.select("host", "page", F.explode("tokens").alias("token")).groupBy("host", "token")
-        .agg(F.count("*").alias("n"), F.bit_xor("page").alias("vector")).where(F.col("n") >= least_pages), "page-tokens")
-    sizes = pages.groupBy(host_of(F.col(url_col)).alias("host")).agg(F.count("*").alias("pages"))
+        contents.select("host", "content", F.explode("tokens").alias("token")).groupBy("host", "token")
+        .agg(F.count("*").alias("n"), F.bit_xor("content").alias("vector")).where(F.col("n") >= least_pages), "page-tokens")
+    sizes = contents.groupBy("host").agg(F.count("*").alias("pages"))
     frequent = vectors.join(sizes, "host").where(F.col("n") >= support * F.col("pages"))
     classes = frequent.groupBy("host", "n", "vector").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") > 1)
     return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
@@ -131,7 +138,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
 
     Character references are decoded and white space is one space.  Repeated rows get a row each.
     """
-    templates = materialized(deduce_templates(pages, id_col, url_col, html_col), "templates")
+    templates = materialized(deduce_templates(pages, url_col, html_col), "templates")
 
     @F.pandas_udf("string")
     def texts(sources: pd.Series, constants: pd.Series) -> pd.Series:

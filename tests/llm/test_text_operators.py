@@ -192,10 +192,22 @@ def test_main_text(spark):
             "<p>One <b>t</b>wo\n three<p>{}</p><p>Rate this page</p><div class='comments'>hi</div></article><footer>c</footer>")
     rows = [(i, f"http://h.org/{i}", page.format(f"own{i}")) for i in range(9)] + [(9, None, None), (10, "http://h.org/", "")]
     got = {r["id"]: r["text"] for r in template_extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert "own3" in got[3] and "Home" not in got[3] and "hi" not in got[3] and got[9] == got[10] == ""
+    assert got[3] == "A & B One two three own3 Rate this page" and got[9] == got[10] == ""
     assert template_extraction.main_text(rows[2][2]) == "A & B One two three own2 Rate this page"
 
 
+def test_copied_pages_are_no_template(spark):
+    def page(i, own, tag):
+        return f"<body><div class='ad'>Offer {i}</div><{tag}><h1>Title {own}</h1><p>Story {own}</p></{tag}><div>Rate this page</div>"
+
+    owns = ["same"] * 12 + [f"own{i}" for i in range(8)]
+    rows = [(i, f"http://{tag}.org/?page={i}", page(i, own, tag)) for tag in ("article", "section") for i, own in enumerate(owns)]
+    rows += [(i, "http://edited.org/", page(i, "same", "main").replace("</main>", f"<p>Read {i} times</main>")) for i in range(9)]
+    got = template_extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    want = [f"Title {own} Story {own}" for own in owns * 2] + [f"Title same Story same Read {i} times" for i in range(9)]
+    assert Counter((r["id"], r["url"], r["text"]) for r in got) == Counter((i, url, text) for (i, url, _), text in zip(rows, want))
+
+
 def test_empty_tables(spark, docs, model):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     items = spark.createDataFrame([(1, PROSE)], "item_id long, text string")
