@@ -33,12 +33,13 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold main text, and words of a class or id that say the same.
+#: Elements that never hold main text, and classes, ids and roles that say the same of all but NOT_ASIDE.
 ASIDE = frozenset("head title nav footer aside form button dialog menu iframe".split())
 ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb comment comments cookie cookies footer menu nav navbar "
                         "newsletter notice popup promo related share sidebar social sponsored subscribe widget".split())
 MAIN = frozenset(["article", "main"])
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NOT_ASIDE = MAIN | {"html", "body"}
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
 def blocks(page: str | None) -> list[tuple[str, str]]:
@@ -74,8 +75,8 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
             if name == "p" and around[-1][0] == "p":
                 around.pop()  # a paragraph ends where the next begins
             _, aside, main, place = around[-1]
-            words = {w for value in NAMES.findall(token[4]) for w in re.split(r"[^a-z]+", value.lower())}
-            aside = aside or name in ASIDE or name == "header" and not main or bool(words & ASIDE_NAMES)
+            words = {w for value in NAMES.findall(token[4]) for w in value.strip("\"'").lower().split()}
+            aside = aside or name in ASIDE or name == "header" and not main or name not in NOT_ASIDE and bool(words & ASIDE_NAMES)
             if len(around) < 200:
                 around.append((name, aside, main or name in MAIN, f"{place}/{name}" if len(place) < 200 else place))
     if page and at < len(page):

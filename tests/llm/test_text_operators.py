@@ -208,6 +208,14 @@ def test_copied_pages_are_no_template(spark):
     assert Counter((r["id"], r["url"], r["text"]) for r in got) == Counter((i, url, text) for (i, url, _), text in zip(rows, want))
 
 
+@pytest.mark.parametrize("page", [
+    "<html id=menu><body class='has-sidebar no-ad'><div class=\"share-price\">{}</div>", "<body class='sidebar'><main id='share'>{}</main>",
+    "<article class='post comments-open comment'>{}</article>", "<div data-role='widget'>{}</div>"])
+def test_names_mark_whole_and_never_the_page_or_article(page):
+    aside = "<div class='wide Sidebar'>x</div><p id=related>y</p>"
+    assert template_extraction.main_text(page.format(f"<p>Story</p>{aside}")) == "Story"
+
+
 def test_empty_tables(spark, docs, model):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     items = spark.createDataFrame([(1, PROSE)], "item_id long, text string")
