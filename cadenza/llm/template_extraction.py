@@ -50,6 +50,7 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
     """
     found: list[tuple[str, str]] = []
     around: list[tuple[str, bool, bool, str]] = [("", False, False, "")]  # element, aside, main, place
+    opened: Counter[str] = Counter()  # elements of ``around`` by name
     text: list[str] = []
     at = 0
 
@@ -68,17 +69,17 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
             continue
         close_block()
         if token[2]:
-            depth = next((i for i in range(len(around) - 1, 0, -1) if around[i][0] == name), 0)
-            if depth:
-                del around[depth:]
+            before = opened[name]
+            while before and opened[name] == before:
+                opened[around.pop()[0]] -= 1
         elif name not in VOID and not token[4].endswith("/"):
             if name == "p" and around[-1][0] == "p":
-                around.pop()  # a paragraph ends where the next begins
+                opened[around.pop()[0]] -= 1  # a paragraph ends where the next begins
             _, aside, main, place = around[-1]
             words = {w for value in NAMES.findall(token[4]) for w in value.strip("\"'").lower().split()}
             aside = aside or name in ASIDE or name == "header" and not main or name not in NOT_ASIDE and bool(words & ASIDE_NAMES)
-            if len(around) < 200:
-                around.append((name, aside, main or name in MAIN, f"{place}/{name}" if len(place) < 200 else place))
+            around.append((name, aside, main or name in MAIN, f"{place}/{name}" if len(place) < 200 else place))
+            opened[name] += 1
     if page and at < len(page):
         text.append(html.unescape(page[at:]))
     close_block()

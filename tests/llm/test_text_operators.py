@@ -216,6 +216,11 @@ def test_names_mark_whole_and_never_the_page_or_article(page):
     assert template_extraction.main_text(page.format(f"<p>Story</p>{aside}")) == "Story"
 
 
+def test_deeply_nested_pages_keep_their_article():
+    page = "<div><article><p>One</p>" + "<ul>" + "<li><div>x</div>" * 150 + "<div>" * 150 + "</div>" * 150 + "</ul><p>Two</p></article></div>"
+    assert template_extraction.main_text(page) == " ".join(["One", *"x" * 150, "Two"])
+
+
 def test_empty_tables(spark, docs, model):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     items = spark.createDataFrame([(1, PROSE)], "item_id long, text string")
