@@ -221,6 +221,12 @@ def test_deeply_nested_pages_keep_their_article():
     assert template_extraction.main_text(page) == " ".join(["One", *"x" * 150, "Two"])
 
 
+@pytest.mark.parametrize("name", ["svg-icon", "template-card", "select-menu", "script-note"])
+def test_custom_elements_hide_no_text(name):
+    page = f"<article><p>One</p><{name} size=2>Two</{name}><p>Three</p><svg><text>x</text></svg><script>y</script\n><p>Four</p></article>"
+    assert template_extraction.main_text(page) == "One Two Three Four"
+
+
 def test_empty_tables(spark, docs, model):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     items = spark.createDataFrame([(1, PROSE)], "item_id long, text string")
