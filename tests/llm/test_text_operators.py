@@ -187,6 +187,16 @@ def test_url_verdicts(spark):
                    5: ("x.net", "", None, "allow"), 6: ("org", "/a", "org/", "allow")}
 
 
+def test_urls_without_a_rule_follow_their_template(spark):
+    rules = [("shop.net", "/offers/1", "block"), ("shop.net", "/news/1", "allow")]
+    urls = [f"http://shop.net/{part}/{k}{i:02}" for part in ("offers", "news") for k, n in ((1, 60), (2, 5)) for i in range(n)]
+    urls += [f"http://shop.net/about/{i}" for i in range(5)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_templates.judge(pages, rules).where("rule is null").collect()
+    assert Counter((r["template"], r["verdict"]) for r in got) == {
+        ("/offers/*", "block"): 5, ("/news/*", "allow"): 5, ("/about/*", "allow"): 5}
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title><script>x='<p>'</script></head><body><nav><a>Home</a></nav><article><h1>A &amp; B</h1>"
             "<p>One <b>t</b>wo\n three<p>{}</p><p>Rate this page</p><div class='comments'>hi</div></article><footer>c</footer>")
