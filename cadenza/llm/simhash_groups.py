@@ -134,8 +134,11 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shing
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group: the one with the smallest id, with all its columns.
 
-    If that id is repeated, one of its rows stays.  Documents without an id all stay.
+    Null ids come last, and a hash of the text decides between equal ids.  Of rows with the same id
+    and text, one stays.
     """
-    kept = (group(docs, id_col, text_col).where("id = component").select(F.col("id").alias(id_col)).distinct())
-    return (docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.where(F.col(id_col).isNull())))
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    grouped = group(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text")
+    kept = grouped.where("id = component").select(F.col("id").alias("key")).distinct()
+    return (docs.select(key.alias("key"), F.struct("*").alias("doc")).join(kept, "key", "left_semi")
+            .dropDuplicates(["key"]).select("doc.*"))

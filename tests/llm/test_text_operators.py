@@ -76,6 +76,16 @@ def test_simhash_groups_equal_all_pairs(docs):
     assert got == {i: (f, want[i]) for i, f in rows}
 
 
+def test_one_document_of_each_group_stays(spark):
+    other, third, fourth = (" ".join(f"{w}{i}" for i in range(40)) for w in ("red", "green", "blue"))
+    rows = [(1, PROSE), (1, PROSE), (2, PROSE), (None, PROSE), (1, other), (3, other), (None, third), (None, third), (None, fourth), (4, None)]
+    docs = spark.createDataFrame([(*row, "k", "d") for row in rows], "doc_id long, text string, key string, doc string")
+    kept = simhash_groups.keep_one(docs)
+    assert kept.schema == docs.schema
+    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(
+        [(1, PROSE), (1, other), (None, third), (None, fourth), (4, None)])
+
+
 def test_masks_cover_all_differences():
     masks = simhash_groups.covering_masks(list(range(64)))
     assert all(any(not m & d for m in masks) for d in (
