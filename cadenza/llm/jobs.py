@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import (byte_sharding, decontamination, lattice_likelihood, line_quality, pairwise_quality,
-                         sentencepiece_codec, simhash_groups, template_extraction, token_counts, url_templates)
+from cadenza.llm import (byte_sharding, decontamination, hard_negatives, language_id, lattice_likelihood, line_quality, pairwise_quality,
+                         sentencepiece_codec, simhash_groups, template_extraction, token_counts, url_templates, whitening)
 from cadenza.llm.texts import crc32_remainder, whole_text
+from cadenza.llm.vectors import usable
 
 MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
@@ -106,3 +107,49 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return lattice_likelihood.score(docs, model_path(), training).select(
         F.col("id").alias("doc_id"), F.coalesce(crc32_remainder("id", 7) == 2, F.lit(False)).alias("held_out"),
         "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened coordinates of every embedding, a row for each of the 32 leading components.
+
+    Vectors are taken in steps of 1/64, as whole numbers.  An entry of 2 ** 46 or more can't be
+    held exactly, so its row is left out, as is a row without a vector of numbers.  ``deviation``
+    is null where it doesn't fit in 64 bits.
+    """
+    given = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    held = usable(given, "vector").where(F.forall("vector", lambda x: F.abs(x) < 2.0 ** 46))
+    steps = held.select("vec_id", F.transform("vector", lambda x: F.floor(x * 64) + 1000000).alias("steps"))
+    fitted, gap = whitening.fit(steps, "steps", 32)
+    if not len(fitted.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    sums = F.array(*[F.lit(fitted.n * int(b) + int(e)).cast("long") for b, e in zip(fitted.base, fitted.excess)])
+    gaps = F.zip_with("steps", sums, lambda x, total: F.try_subtract(F.try_multiply(F.lit(fitted.n), x), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda done, x: F.try_add(done, F.try_multiply(x, x)))
+    explained = F.array(*[F.lit(float(e / fitted.total)) for e in fitted.variances])
+    placed = whitening.whitened(steps.withColumn("deviation", deviation), fitted, "steps")
+    return (placed.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(gap).alias("identity_error")))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, on vectors in steps of 1/256.
+
+    Labels of every seventh row are moved on by one, as if mislabelled.
+    """
+    given = _table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    rows = usable(given, "embedding").select("vec_id", moved.alias("label"), steps.alias("steps"))
+    return hard_negatives.mine(rows, F.col("vec_id") % 50 == 0, "vec_id", "steps", "label")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document.  A third of the ids is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    model = language_id.fit(docs.where(crc32_remainder("doc_id", 3) != 1))
+    held_out = F.coalesce(crc32_remainder("doc_id", 3) == 1, F.lit(False))
+    return language_id.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -32,3 +32,11 @@ def ascii_lower(text: Column) -> Column:
 def crc32_remainder(column: str, divisor: int) -> Column:
     """CRC-32 of the value written as text, modulo ``divisor``; null for null."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``table`` is called so."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
