@@ -95,7 +95,7 @@ def train(rows: list[tuple[np.ndarray, np.ndarray, int]], features: int, classes
     for _ in range(epochs):
         for k in order.permutation(len(rows)):
             own, values, label = rows[k]
-            own, values = np.append(own, features), np.append(values, 1.0)[:, None]
+            own, values = np.append(own, features), np.append(values, np.float32(1))[:, None]
             penalty = np.where(own == features, 0, first)[:, None]
             z, n = lead[own], squares[own]
             now = weights(z, n, penalty)
@@ -158,7 +158,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     rates = docs.sparkSession.createDataFrame([(r["lang"], languages.index(r["lang"]), share / r["count"]) for r in common],
                                               "lang string, label int, rate double")
     held, n = document_frequencies(rows.select(letters(F.col("text")).alias("letters")))
-    idf = np.log((1 + n) / (1 + held)) + 1
+    idf = (np.log((1 + n) / (1 + held)) + 1).astype(np.float32)
     draw = F.pmod(F.xxhash64("id"), F.lit(2 ** 32)) / float(2 ** 32)
     chosen = (rows.join(F.broadcast(rates), "lang").where(draw < F.col("rate"))
               .select("label", F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(5)).alias("part"),
@@ -173,7 +173,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
 
     got = chosen.mapInPandas(counted, "label int, part int, features array<int>, shares array<float>").toArrow()
     columns = zip(got["label"].to_pylist(), got["part"].to_pylist(), got["features"], got["shares"])
-    table = [(part, (f.values.to_numpy(), s.values.to_numpy() * SCALE * idf[f.values.to_numpy()], label))
+    table = [(part, (f.values.to_numpy(), s.values.to_numpy() * np.float32(SCALE) * idf[f.values.to_numpy()], label))
              for label, part, f, s in columns]
     weights, bias = train([row for part, row in table if part], 2 ** BITS, len(languages))
     kept_back = [row for part, row in table if not part]
