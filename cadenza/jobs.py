@@ -394,6 +394,13 @@ def register_missing_names(spark, root, target: str | None = None):
     return names
 
 
+def suggest_link_names(spark, root):
+    """The closest stored names for names in link requests that match nothing."""
+    from cadenza.plans import suggestions
+    cat = Catalogue(spark, root)
+    return suggestions.suggest_link_names(cat.named_links, _tables(cat))
+
+
 def jdbc_roundtrip_tracks(spark, root, url: str | None = None, properties: dict | None = None,
                           partitions: int = 4):
     """Copy tracks to a database table and back; defaults to an in-process Derby database."""
