@@ -273,6 +273,16 @@ def load_catalogue(spark, root, target: str | None = None, batches_per_commit: i
     return loader.run(_tables(Catalogue(spark, root)), batches_per_commit)
 
 
+def salvage_refused_rows(spark, root, target: str | None = None):
+    """The catalogue loaded into ``target``, then the good rows of refused batches added; per refused batch."""
+    from cadenza.plans.loading import CatalogueLoader
+    from cadenza.plans.salvage import salvage
+    from cadenza.session import output_location
+    loader = CatalogueLoader(spark, target or output_location(spark, "salvaged-catalogue"))
+    loader.run(_tables(Catalogue(spark, root)))
+    return salvage(loader)
+
+
 def loaded_tracks(spark, root):
     """The tracks table as the ordered load leaves it, lengths in seconds."""
     from cadenza.plans.loading import accepted_rows, decide_batches
