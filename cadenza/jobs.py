@@ -283,6 +283,17 @@ def salvage_refused_rows(spark, root, target: str | None = None):
     return salvage(loader)
 
 
+def catalogue_diff(spark, root, target: str | None = None):
+    """Rows that differ between the catalogue as loaded and after its edits; both stay under ``target``."""
+    from cadenza.plans import editing
+    from cadenza.session import output_location
+    from cadenza.sources.versions import VersionedTables
+    cat, versions = Catalogue(spark, root), VersionedTables(spark, target or output_location(spark, "catalogue-versions"))
+    loaded = versions.commit(editing.loaded_catalogue(_tables(cat)))
+    edited = editing.apply_edits(versions, cat.catalogue_edits)
+    return editing.compare(versions.tables(loaded), versions.tables(edited))
+
+
 def loaded_tracks(spark, root):
     """The tracks table as the ordered load leaves it, lengths in seconds."""
     from cadenza.plans.loading import accepted_rows, decide_batches

@@ -106,7 +106,11 @@ def clients_with_phones(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 class ClientIngest:
-    """Committed ingest into ``<target>``: ``clients``, ``rejected`` and ``outcomes`` parts."""
+    """Committed ingest into ``<target>``: ``clients``, ``rejected``, ``outcomes`` and ``late`` parts.
+
+    Contacts are taken in ``seq`` order.  One that arrives after a later one was committed can't be
+    judged as if it had come in time, so it is kept aside as late.
+    """
 
     def __init__(self, spark: SparkSession, target: str):
         self.folder = CommittedFolder(spark, target)
@@ -121,11 +125,18 @@ class ClientIngest:
     def rejected(self) -> DataFrame | None:
         return self.folder.read("rejected")
 
+    def late(self) -> DataFrame:
+        """Contacts that arrived after later ones had been committed."""
+        return self.folder.read("late", CONTACTS.schema)
+
     def last_seq(self):
         return self.folder.marker_value("last_seq")
 
     def commit(self, contacts: DataFrame, commit: int | None = None, loaded_at=None) -> None:
-        """Judge and store one batch of contacts (rows at or below the committed seq are skipped)."""
+        """Judge and store one batch of contacts.
+
+        Rows at or below the committed ``seq`` are skipped if they were judged before, and late if not.
+        """
         done = self.folder.last_commit()
         if commit is not None and self.folder.is_committed(commit):
             return
@@ -133,6 +144,10 @@ class ClientIngest:
         last = self.last_seq()
         todo = contacts if last is None else contacts.filter(F.col("seq") > F.lit(last))
         existing = None if done is None else self.folder.read("clients")
+        if last is not None:
+            judged = self.folder.read("outcomes").select("seq")
+            late = contacts.filter(F.col("seq") <= F.lit(last)).join(judged, "seq", "left_anti")
+            self.folder.write("late", late.select(*CONTACTS.columns), commit)
         outcomes, clients = ingest_clients(todo, existing, loaded_at)
         clients = clients.cache()
         self.folder.write("clients", clients, commit)

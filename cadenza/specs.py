@@ -105,4 +105,12 @@ NAMED_LINKS = TableSpec(
     "named_links", _schema(("request_id", LONG), ("link", STR), ("from_name", STR), ("to_name", STR)),
     primary_key=("request_id",))
 
-ALL_TABLES: dict[str, TableSpec] = {**CATALOGUE, "contacts": CONTACTS, "named_links": NAMED_LINKS}
+# Edits of a loaded catalogue, applied in the order of ``edit_id``.
+CATALOGUE_EDITS = TableSpec(
+    "catalogue_edits", _schema(("edit_id", LONG), ("table_name", STR), ("action", STR), ("genre_id", LONG), ("artist_id", LONG),
+                               ("album_id", LONG), ("track_id", LONG), ("compilation_id", LONG), ("title", STR),
+                               ("release_year", INT), ("duration_seconds", LONG)),
+    primary_key=("edit_id",))
+
+ALL_TABLES: dict[str, TableSpec] = {**CATALOGUE, "contacts": CONTACTS, "named_links": NAMED_LINKS,
+                                    "catalogue_edits": CATALOGUE_EDITS}

@@ -63,12 +63,13 @@ class CatalogueStream:
         batch.write.mode("overwrite").parquet(f"{self.arrived}/epoch={epoch}")
 
     def commit(self, input_complete: bool) -> None:
-        """Decide and store every complete batch after the last committed one."""
+        """Decide and store every complete batch after the last committed one.
+
+        If rows of a committed batch arrived since, the commits from that batch on are replaced.
+        """
         if not path_exists(self.spark, self.arrived):
             return
-        rows, last = self.spark.read.parquet(self.arrived).select(*WIDE.names), self.loader.last_batch()
-        if last is not None:
-            rows = rows.filter(F.col("batch") > last)
+        rows = self.spark.read.parquet(self.arrived).select(*WIDE.names)
         if not input_complete:
             rows = rows.filter(F.col("batch") < F.lit(rows.agg(F.max("batch")).first()[0]))
         self.loader.run(split_wide(rows))

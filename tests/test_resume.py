@@ -11,6 +11,7 @@ from cadenza import jobs
 from cadenza.functions.durations import parse_duration
 from cadenza.plans.contacts import ClientIngest
 from cadenza.plans.loading import CatalogueLoader, decide_batches
+from cadenza.plans.salvage import salvage
 from cadenza.sources.catalogue import Catalogue, stream_scan, table_path
 from cadenza.sources.tables import atomic_append, create_table
 from cadenza.specs import CATALOGUE, CONTACTS
@@ -118,3 +119,50 @@ def test_append_checks_durations_and_needs_the_parent_table(spark, tmp_path):
     assert spark.read.parquet(at).count() == 0
     with pytest.raises(ValueError):
         atomic_append(bad, spec, at)
+
+
+def late_batch_rows(spark):
+    """Invented rows: the third artist of batch 2 has no name and arrives after the others."""
+    rows = {n: [] for n in CATALOGUE}
+    rows["genres"] = [(1, "Folk", 1)]
+    rows["artists"] = [(1, "Ada", 2), (2, "Bo", 2)]
+    rows["artist_genres"] = [(1, 1, 3)]
+    late = {n: [] for n in CATALOGUE} | {"artists": [(3, None, 2)], "albums": [(1, "Ferry", 2000, 4)]}
+    return [{n: spark.createDataFrame(r[n], s.schema) for n, s in CATALOGUE.items()} for r in (rows, late)]
+
+
+def test_rows_that_arrive_late_for_a_committed_batch_count(spark, tmp_path):
+    first, late = late_batch_rows(spark)
+    whole = {n: first[n].unionByName(late[n]) for n in CATALOGUE}
+    want = sorted(map(tuple, decide_batches(whole).collect()))
+    assert [(w[0], w[3]) for w in want] == [(1, True), (2, False), (3, False), (4, True)]
+    job = CatalogueStream(spark, str(tmp_path / "stream"))
+    for part in (first, late):
+        for name, df in part.items():
+            df.write.mode("append").parquet(table_path(str(tmp_path / "in"), name))
+        job.run(catalogue_stream(spark, str(tmp_path / "in")))
+    assert sorted(map(tuple, job.result().collect())) == want
+    assert job.loader.table("artists").count() == job.loader.table("artist_genres").count() == 0
+    assert job.loader.quarantine("artists").count() == 3
+
+    loader = CatalogueLoader(spark, str(tmp_path / "batch"))
+    loader.run(first, batches_per_commit=1)
+    assert sorted(map(tuple, loader.run(whole, batches_per_commit=1).collect())) == want
+    assert loader.last_chunk() == 5  # batch 1 stayed as it was
+
+
+def test_empty_tables_give_an_empty_result(spark, tmp_path):
+    empty = {n: spark.createDataFrame([], s.schema) for n, s in CATALOGUE.items()}
+    loader = CatalogueLoader(spark, str(tmp_path))
+    assert loader.run(empty).columns == ["batch", "table_name", "row_count", "accepted", "violations"]
+    assert loader.outcomes().isEmpty() and salvage(loader).isEmpty()
+
+
+def test_contacts_behind_a_committed_one_are_kept_aside(spark, tmp_path):
+    at = dt.datetime(2026, 1, 1)
+    rows = [(i, "A", "B", f"{i}@x.example", None, at) for i in (1, 5, 3, 6)]  # number 3 comes late
+    ingest = ClientIngest(spark, str(tmp_path))
+    for part in (rows[:2], rows[1:]):
+        ingest.commit(spark.createDataFrame(part, CONTACTS.schema))
+    assert [r["seq"] for r in ingest.late().collect()] == [3]
+    assert sorted(r["seq"] for r in ingest.outcomes().collect()) == [1, 5, 6]
