@@ -26,7 +26,7 @@ from cadenza.functions.ids import assign_ids
 from cadenza.functions.text import as_stored, cut_to_limit, over_limit
 from cadenza.session import materialized
 from cadenza.sources.committed import CommittedFolder
-from cadenza.specs import CLIENT_LIMITS, CLIENTS
+from cadenza.specs import CLIENT_LIMITS, CLIENTS, CONTACTS
 
 OUTCOME_COLUMNS = ["seq", "id", "accepted", "reason", "created_at", "updated_at"]
 
