@@ -1,13 +1,14 @@
 """Main text of web pages by template deduction over the pages of a host.
 
-Pages of a host come from one template.  Its tokens (the places of blocks in the page, and texts
-that never change) occur together: in the same pages, equally often.  Tokens with the same
-occurrence vector form an equivalence class; a class in most pages of a host is part of its
-template, and what stands between its tokens are slots.  The main text is the content of those
-slots that lie in the article and not in a menu, footer, advert or the like.
+Pages of a host come from one template.  Its tokens (elements at their places in the page, and
+texts that never change) occur together: in the same pages, equally often.  Tokens with the same
+occurrence vector form an equivalence class; a class in many pages of a host is part of its
+template, and what stands between its tokens are slots.  The template tells which element holds the
+article where no article or main element does, and which texts of the boxes in an article are
+headings and labels of the site.  Menus, footers, adverts, comments and the like are left out.
 
 An article that many urls of a host carry repeats like a template, but is none: pages with the same
-content count once, and nothing in an article or main element is taken for template text.
+content count once, and text that stands in an article outside any box is never template text.
 
 Occurrence vectors are compared by a hash that adds up over pages, so a host's pages are never
 brought together, however many there are.
@@ -37,102 +38,176 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ASIDE = frozenset("head title nav footer aside form button dialog menu iframe".split())
 ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb comment comments cookie cookies footer menu nav navbar "
                         "newsletter notice popup promo related share sidebar social sponsored subscribe widget".split())
+#: Words that may follow or precede one of these in a name that says the same.
+PARTS = frozenset("area bar block box button buttons container form group holder inner item items link links list panel "
+                  "section slot thread title unit wrap wrapper".split())
+#: Elements that set off a part of an article.
+BOXES = frozenset("details div dl ol section table ul".split())
+#: Elements that hold a piece of text and are no place for a whole article.
+PIECES = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 MAIN = frozenset(["article", "main"])
 NOT_ASIDE = MAIN | {"html", "body"}
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
-def blocks(page: str | None) -> list[tuple[str, str]]:
-    """``(place, text)`` of every block of a page, in order.
+def is_aside_name(name: str) -> bool:
+    """Whether a class, id or role marks menus, comments and the like: ``comment-list``, but not ``no-comments``."""
+    parts = re.split("[-_]+", name)
+    return not ASIDE_NAMES.isdisjoint(parts) and all(p in ASIDE_NAMES or p in PARTS for p in parts)
 
-    The place names the elements around a block; it starts with ``-`` outside the main text and
-    with ``+`` inside an article.
+
+class Page:
+    """The elements of a page in order, each with its parent, and the texts of its blocks.
+
+    ``places`` name an element by all elements around it; those made from one template agree.
     """
-    found: list[tuple[str, str]] = []
-    around: list[tuple[str, bool, bool, str]] = [("", False, False, "")]  # element, aside, main, place
-    opened: Counter[str] = Counter()  # elements of ``around`` by name
-    text: list[str] = []
-    at = 0
 
-    def close_block() -> None:
+    def __init__(self, page: str | None):
+        self.kinds, self.parents, self.places, self.aside = [""], [0], [0], [False]
+        self.texts: list[tuple[int, str]] = []  # the innermost element, and the text
+        named: list[int] = []
+        around = [0]
+        opened: Counter[str] = Counter()  # elements of ``around`` by name
+        text: list[str] = []
+        at = 0
+        for token in TOKEN.finditer(page or ""):
+            if token.start() > at:
+                text.append(html.unescape(page[at:token.start()]))
+            at = token.end()
+            name = (token[3] or "").lower()
+            if not name or name in INLINE:
+                continue
+            self._close(around[-1], text)
+            if token[2]:
+                before = opened[name]
+                while before and opened[name] == before:
+                    opened[self.kinds[around.pop()]] -= 1
+            elif name not in VOID and not token[4].endswith("/"):
+                if name == "p" and self.kinds[around[-1]] == "p":
+                    opened[self.kinds[around.pop()]] -= 1  # a paragraph ends where the next begins
+                parent = around[-1]
+                words = sorted({w for value in NAMES.findall(token[4]) for w in value.strip("\"'").lower().split()})
+                if name not in NOT_ASIDE and any(map(is_aside_name, words)):
+                    named.append(len(self.kinds))
+                around.append(len(self.kinds))
+                opened[name] += 1
+                self.kinds.append(name)
+                self.parents.append(parent)
+                self.places.append(_token(self.places[parent], name, *(w for w in words if w.isalpha())))
+                self.aside.append(name in ASIDE)
+        if page and at < len(page):
+            text.append(html.unescape(page[at:]))
+        self._close(around[-1], text)
+        self._mark(named)
+
+    def _close(self, element: int, text: list[str]) -> None:
         if joined := " ".join("".join(text).split()):
-            _, aside, main, place = around[-1]
-            found.append((("-" if aside else "+" if main else "") + place, joined))
+            self.texts.append((element, joined))
         text.clear()
 
-    for token in TOKEN.finditer(page or ""):
-        if token.start() > at:
-            text.append(html.unescape(page[at:token.start()]))
-        at = token.end()
-        name = (token[3] or "").lower()
-        if not name or name in INLINE:
-            continue
-        close_block()
-        if token[2]:
-            before = opened[name]
-            while before and opened[name] == before:
-                opened[around.pop()[0]] -= 1
-        elif name not in VOID and not token[4].endswith("/"):
-            if name == "p" and around[-1][0] == "p":
-                opened[around.pop()[0]] -= 1  # a paragraph ends where the next begins
-            _, aside, main, place = around[-1]
-            words = {w for value in NAMES.findall(token[4]) for w in value.strip("\"'").lower().split()}
-            aside = aside or name in ASIDE or name == "header" and not main or name not in NOT_ASIDE and bool(words & ASIDE_NAMES)
-            around.append((name, aside, main or name in MAIN, f"{place}/{name}" if len(place) < 200 else place))
-            opened[name] += 1
-    if page and at < len(page):
-        text.append(html.unescape(page[at:]))
-    close_block()
-    return found
+    def _mark(self, named: list[int]) -> None:
+        """Find what lies in an article, and what aside.  A name counts only if no article is inside the element."""
+        holds_main = [kind in MAIN for kind in self.kinds]
+        for e in range(len(self.kinds) - 1, 0, -1):
+            holds_main[self.parents[e]] |= holds_main[e]
+        for e in named:
+            self.aside[e] |= not holds_main[e]
+        self.article, self.boxed = [False], [False]
+        for e in range(1, len(self.kinds)):
+            kind, parent = self.kinds[e], self.parents[e]
+            self.aside[e] |= self.aside[parent] or kind == "header" and not self.article[parent]
+            self.article.append(self.article[parent] or kind in MAIN)
+            self.boxed.append(self.boxed[parent] or self.article[parent] and kind in BOXES)
+
+    def sizes(self) -> list[int]:
+        """Characters of text in each element, without what lies aside."""
+        found = [0] * len(self.kinds)
+        for e, text in self.texts:
+            found[e] += 0 if self.aside[e] else len(text)
+        for e in range(len(found) - 1, 0, -1):
+            found[self.parents[e]] += found[e]
+        return found
+
+    def within(self, place: int) -> list[bool]:
+        """Whether each element lies in one at this place."""
+        found = [False]
+        for e in range(1, len(self.kinds)):
+            found.append(found[self.parents[e]] or self.places[e] == place)
+        return found
 
 
 def _token(*parts: object) -> int:
     return xxhash.xxh64_intdigest("\n".join(map(str, parts)).encode("utf-8", "replace")) - (1 << 63)
 
 
-def template_tokens(page: str | None) -> tuple[int, list[int]]:
+def template_tokens(page: str | None) -> tuple[int, list[tuple[int, int, int]]]:
     """A hash of the page's texts outside menus and the like, and its tokens.
 
-    Tokens are its places and texts, each with how often it occurs.
+    Tokens are ``(token, place, size)``: its places with the characters that they hold, and its
+    texts with size 0.  A token includes how often it occurs.
     """
-    found = blocks(page)
-    counts = Counter(place for place, _ in found) + Counter(found)
-    content = _token(*(text for place, text in found if not place.startswith("-")))
-    return content, [_token(token, n) for token, n in counts.items()]
+    read = Page(page)
+    held: Counter[int] = Counter()
+    for place, kind, size in zip(read.places[1:], read.kinds[1:], read.sizes()[1:]):
+        held[place] += 0 if kind in PIECES else size
+    counts, texts = Counter(read.places[1:]), Counter((read.places[e], text) for e, text in read.texts)
+    tokens = [(_token(place, n), place, held[place]) for place, n in counts.items()]
+    tokens += [(_token(*text, n), text[0], 0) for text, n in texts.items()]
+    return _token(*(text for e, text in read.texts if not read.aside[e])), tokens
 
 
-def main_text(page: str | None, constant: frozenset[int] = frozenset()) -> str:
-    """The page's slots outside menus and the like, joined by spaces; only its articles, if it has any.
+def main_text(page: str | None, template: frozenset[int] = frozenset(), root: int | None = None) -> str:
+    """The main text of a page: that of its articles, or else of the element at the place ``root``.
 
-    ``constant`` holds tokens of the host's template, whose texts are left out unless they lie in an article.
+    A page with neither gives all its text.  Texts of menus and the like are left out, and so are
+    those in ``template``, unless they stand in an article outside any box.
     """
-    found = blocks(page)
-    counts = Counter(found) if constant else Counter()
-    articles = [text for place, text in found if place.startswith("+")]
-    return " ".join(articles or [
-        text for place, text in found if not place.startswith("-")
-        and not (constant and _token((place, text), counts[place, text]) in constant)])
+    read = Page(page)
+    own = [(e, text) for e, text in read.texts if not read.aside[e]]
+    inside = read.article
+    if not any(inside[e] for e, _ in own):
+        inside = read.within(root) if root is not None else []
+        if not any(inside[e] for e, _ in own if inside):
+            inside = [True] * len(read.kinds)
+    counts = Counter((read.places[e], text) for e, text in read.texts) if template else Counter()
+
+    def constant(e: int, text: str) -> bool:
+        return bool(template) and (read.boxed[e] or not read.article[e]) and (
+            _token(read.places[e], text, counts[read.places[e], text]) in template)
+
+    return " ".join(text for e, text in own if inside[e] and not constant(e, text))
 
 
 def deduce_templates(pages: DataFrame, url_col: str, html_col: str, support: float = 0.5, least_pages: int = 5) -> DataFrame:
-    """``(host, template)``: tokens of the equivalence classes in at least ``support`` of a host's pages.
+    """``(host, template, root)`` of each host that has a template.
 
-    A class needs two tokens and ``least_pages`` pages.  Pages of a host with the same content are one page.
+    ``template`` holds the tokens of the equivalence classes in at least ``support`` of a host's
+    pages.  A class needs two tokens and ``least_pages`` pages, and pages of a host with the same
+    content are one page.  ``root`` is the place in the template that holds most of the text
+    of all pages as closely as possible.
     """
-    @F.pandas_udf("struct<content:long,tokens:array<long>>")
+    @F.pandas_udf("struct<content:long,tokens:array<struct<token:long,place:long,size:long>>>")
     def read(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([template_tokens(t) for t in texts], columns=["content", "tokens"])
+        found = map(template_tokens, texts)
+        return pd.DataFrame([(content, [{"token": t, "place": p, "size": n} for t, p, n in tokens]) for content, tokens in found],
+                            columns=["content", "tokens"])
 
     hosted = pages.select(host_of(F.col(url_col)).alias("host"), read(F.col(html_col)).alias("page"))
     contents = materialized(hosted.groupBy("host", F.col("page.content").alias("content"))
                             .agg(F.min("page.tokens").alias("tokens")), "page-contents")
     vectors = materialized(
-        contents.select("host", "content", F.explode("tokens").alias("token")).groupBy("host", "token")
-        .agg(F.count("*").alias("n"), F.bit_xor("content").alias("vector")).where(F.col("n") >= least_pages), "page-tokens")
+        contents.select("host", "content", F.inline("tokens")).groupBy("host", "token", "place")
+        .agg(F.count("*").alias("n"), F.bit_xor("content").alias("vector"), F.sum("size").alias("size"))
+        .where(F.col("n") >= least_pages), "page-tokens")
     sizes = contents.groupBy("host").agg(F.count("*").alias("pages"))
     frequent = vectors.join(sizes, "host").where(F.col("n") >= support * F.col("pages"))
-    classes = frequent.groupBy("host", "n", "vector").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") > 1)
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+    most = F.struct("size", "place")
+    classes = frequent.groupBy("host", "n", "vector").agg(
+        F.collect_list("token").alias("tokens"), F.collect_list(most).alias("places")).where(F.size("tokens") > 1)
+    templates = classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"),
+                                            F.flatten(F.collect_list("places")).alias("places"))
+    closest = F.array_min(F.filter("places", lambda p: 2 * p["size"] > F.array_max("places")["size"]))
+    return templates.select("host", "template", closest["place"].alias("root"))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -143,10 +218,10 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     templates = materialized(deduce_templates(pages, url_col, html_col), "templates")
 
     @F.pandas_udf("string")
-    def texts(sources: pd.Series, constants: pd.Series) -> pd.Series:
-        return pd.Series([main_text(page, frozenset(() if tokens is None else tokens.tolist()))
-                          for page, tokens in zip(sources, constants)], dtype="object")
+    def texts(sources: pd.Series, templates: pd.Series, roots: pd.Series) -> pd.Series:
+        return pd.Series([main_text(page, frozenset(() if tokens is None else tokens.tolist()), None if tokens is None else root)
+                          for page, tokens, root in zip(sources, templates, roots)], dtype="object")
 
     hosted = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                           host_of(F.col(url_col)).alias("host"))
-    return hosted.join(templates, "host", "left").select("id", "url", texts("html", "template").alias("text"))
+    return hosted.join(templates, "host", "left").select("id", "url", texts("html", "template", F.coalesce("root", F.lit(0))).alias("text"))

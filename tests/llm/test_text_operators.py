@@ -228,6 +228,44 @@ def test_copied_pages_are_no_template(spark):
     assert Counter((r["id"], r["url"], r["text"]) for r in got) == Counter((i, url, text) for (i, url, _), text in zip(rows, want))
 
 
+def test_the_template_finds_the_story_and_the_labels(spark):
+    """Made-up pages: those of one host have no article element, those of the other have labelled boxes in it."""
+    plain = ("<body><div class='top'>Daily {0} news</div><div class='wrap'><div class='story'><h2>Title {0}</h2><p>{1}</p></div>"
+             "<div class='more'>Read {0} too</div></div>")
+    boxed = ("<article><h1>Title {0}</h1><p>Read more</p><p>{1}</p><div class='rating'><h3>Your vote</h3><p>Mean {0}</p></div>"
+             "<div class='comment-list'><p>I like {0}</p></div><section id=comments_area>So do I</section></article>")
+    rows = [(i, f"http://{host}.org/{i}", page.format(i, f"{PROSE} {i}")) for host, page in (("plain", plain), ("boxed", boxed)) for i in range(8)]
+    got = {(r["url"], r["text"]) for r in template_extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == ({(f"http://plain.org/{i}", f"Title {i} {PROSE} {i}") for i in range(8)}
+                   | {(f"http://boxed.org/{i}", f"Title {i} Read more {PROSE} {i} Mean {i}") for i in range(8)})
+    assert template_extraction.main_text(rows[0][2]).startswith("Daily") and "Your vote" in template_extraction.main_text(rows[8][2])
+
+
+def test_templates_equal_plain_classes(spark):
+    """Classes found by comparing whole lists of pages."""
+    rng = random.Random(4)
+    boxes = ["<nav>Home</nav>", "<div class=a>A {0}</div>", "<div class=b><p>B</p></div>", "<ul><li>{0}<li>x</ul>", "<p>C</p><p>C</p>"]
+    pages = [(f"http://{h}.org/", "".join(b.format(i) for b in boxes if rng.random() < .8) + f"<p>{PROSE} {i % 9}") for i in range(40) for h in "pq"]
+    found = {}
+    for host in "pq":
+        contents = {}
+        for url, page in pages:
+            if url[7] == host:
+                content, tokens = template_extraction.template_tokens(page)
+                contents[content] = min(contents.get(content, tokens), tokens)
+        holders = {}
+        for content, tokens in contents.items():
+            for token, _, _ in tokens:
+                holders.setdefault(token, set()).add(content)
+        classes = {}
+        for token, held in holders.items():
+            if len(held) >= 5 and 2 * len(held) >= len(contents):
+                classes.setdefault(frozenset(held), set()).add(token)
+        found[f"{host}.org"] = set().union(*(c for c in classes.values() if len(c) > 1))
+    got = template_extraction.deduce_templates(spark.createDataFrame(pages, "url string, html string"), "url", "html")
+    assert {r["host"]: set(r["template"]) for r in got.collect()} == found and all(found.values())
+
+
 @pytest.mark.parametrize("page", [
     "<html id=menu><body class='has-sidebar no-ad'><div class=\"share-price\">{}</div>", "<body class='sidebar'><main id='share'>{}</main>",
     "<article class='post comments-open comment'>{}</article>", "<div data-role='widget'>{}</div>"])
