@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.texts import ascii_lower, whole_text
+from cadenza.llm.texts import ascii_lower, free_name, whole_text
 from cadenza.session import materialized
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -94,9 +94,12 @@ def inspect(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a window of any benchmark item."""
-    hit = (find_hits(docs, benchmark, id_col, text_col)
-           .select(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash")).distinct())
-    hit = materialized(hit, "contaminated")
-    match = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(whole_text(text_col)) == F.col("_text_hash"))
+    """``docs`` without the documents that hold a window of any benchmark item.
+
+    A null text holds none.  Repeated rows stay or go together.
+    """
+    own_id, own_hash = free_name(docs, "id"), free_name(docs, "text_hash")
+    hit = materialized(find_hits(docs, benchmark, id_col, text_col).select("id", "text_hash").distinct(), "contaminated")
+    hit = hit.toDF(own_id, own_hash)
+    match = F.col(id_col).eqNullSafe(F.col(own_id)) & (F.xxhash64(whole_text(text_col)) == F.col(own_hash))
     return docs.join(hit, match, "left_anti")

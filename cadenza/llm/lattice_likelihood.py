@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from cadenza.llm.sentencepiece_codec import piece_scores
 from cadenza.llm.texts import whole_text
@@ -129,7 +130,7 @@ def score(docs: DataFrame, model_path: str, training: Column, id_col: str = "doc
         """A row of sums over common words for each text, then one for each of its other words."""
         known = shared.value
         names = ["id", "text_hash", "word", "n", "tokens", "known", "base", "score"]
-        types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        types = [id_field, pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         for batch in batches:
             rows: list[tuple] = []
             for at, text in enumerate(batch.column("text")):
@@ -152,9 +153,10 @@ def score(docs: DataFrame, model_path: str, training: Column, id_col: str = "doc
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(whole_text(text_col)).alias("text_hash"),
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("text_hash"),
                         whole_text(text_col).alias("text"))
-    looked = texts.mapInArrow(look_up, "id long, text_hash long, word binary, n long, tokens long, known long, base double, score double")
+    id_field = to_arrow_type(texts.schema["id"].dataType)
+    looked = texts.mapInArrow(look_up, f"id {texts.schema['id'].dataType.simpleString()}, text_hash long, word binary, n long, tokens long, known long, base double, score double")
     rest = weighed.select("word", "count", F.col("base").alias("_base"), F.col("lattice").alias("_lattice"))
     sums = looked.join(rest, "word", "left").groupBy("id", "text_hash").agg(
         F.count(F.when(F.col("n") == 0, 1)).alias("copies"), F.sum("tokens").alias("tokens"),

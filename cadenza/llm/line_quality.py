@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.texts import WHITE_SPACE, whole_text, words
+from cadenza.llm.texts import WHITE_SPACE, free_name, whole_text, words
 from cadenza.session import materialized
 
 WINDOW = 8
@@ -133,12 +133,12 @@ def clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
 
     All columns of ``docs`` stay as they are but for the text.  ``limits`` are those of ``judge``.
     """
-    verdicts = (judge(docs, id_col, text_col, host_col, **limits).where("kept")
-                .select(*[F.col(k).alias(f"_{k}") for k in KEYS], F.col("cut_lines").alias("_cut"))
-                .dropDuplicates([f"_{k}" for k in KEYS]))
-    match = (F.col(id_col).eqNullSafe(F.col("_id"))
-             & (F.coalesce(F.col(host_col).cast("string"), F.lit("")) == F.col("_host"))
-             & (F.xxhash64(whole_text(text_col)) == F.col("_text_hash")))
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_cut", _line_hash(line))), "\n")
-    text = F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(left)
+    own_id, own_host, own_hash, cut = (free_name(docs, k) for k in (*KEYS, "cut_lines"))
+    verdicts = (judge(docs, id_col, text_col, host_col, **limits).where("kept").select(*KEYS, "cut_lines")
+                .toDF(own_id, own_host, own_hash, cut).dropDuplicates([own_id, own_host, own_hash]))
+    match = (F.col(id_col).eqNullSafe(F.col(own_id))
+             & (F.coalesce(F.col(host_col).cast("string"), F.lit("")) == F.col(own_host))
+             & (F.xxhash64(whole_text(text_col)) == F.col(own_hash)))
+    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains(cut, _line_hash(line))), "\n")
+    text = F.when(F.col(cut).isNull(), F.col(text_col)).otherwise(left)
     return docs.join(verdicts, match).withColumn(text_col, text).select(*docs.columns)

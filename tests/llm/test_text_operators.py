@@ -285,6 +285,12 @@ def test_custom_elements_hide_no_text(name):
     assert template_extraction.main_text(page) == "One Two Three Four"
 
 
+def test_ids_can_be_text(docs, model):
+    named = docs.withColumn("doc_id", F.concat(F.lit("d"), "doc_id"))
+    got, want = ({(r["id"], r["n_tokens"], round(r["score"], 6)) for r in lattice_likelihood.score(d, model, F.lit(True)).collect()} for d in (named, docs))
+    assert got == {(i if i is None else f"d{i}", *rest) for i, *rest in want}
+
+
 def test_empty_tables(spark, docs, model):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     items = spark.createDataFrame([(1, PROSE)], "item_id long, text string")
@@ -300,6 +306,7 @@ def test_empty_tables(spark, docs, model):
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{root}/documents.parquet")
+    docs = docs.withColumns({c: F.lit("own") for c in ("_id", "id", "_host", "_cut", "cut_lines", "text_hash", "_text_hash", "key", "doc")})
     for _, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, root)
         assert after.columns == docs.columns
