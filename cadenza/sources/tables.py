@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from cadenza.functions.durations import parse_duration
+from cadenza.functions.text import as_stored
 from cadenza.operators.integrity import (check_foreign_key, check_max_length, check_not_null,
                                          check_primary_key, check_unique, union_all)
 from cadenza.session import materialized, path_exists
@@ -32,15 +35,29 @@ def create_table(spark: SparkSession, spec: TableSpec, location: str, if_not_exi
     return table_exists(spark, location)
 
 
+def unreadable(batch: DataFrame, spec: TableSpec) -> Column:
+    """Names of the given columns whose value in a row can't be read as the declared type."""
+    given = set(batch.columns)
+    return F.array_compact(F.array(*[
+        F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
+        for f in spec.schema.fields if f.name in given]).cast("array<string>"))
+
+
 def align(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows given for any subset of the columns, matched by name, as the declared types.
+    """Rows given for any subset of the columns, matched by name, as the table stores them.
 
-    Absent columns become typed NULLs; ``try_cast`` keeps an unreadable value NULL so the
-    not-NULL check reports it instead of the cast failing the job.
+    Absent columns become typed NULLs, and text that is too long only because of trailing spaces is
+    cut to its limit.  An unreadable value becomes NULL; :func:`unreadable` tells which ones do.
     """
     given = set(batch.columns)
-    return batch.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in given
-                           else F.lit(None).cast(f.dataType)).alias(f.name) for f in spec.schema.fields])
+
+    def value(name: str, kind: DataType) -> Column:
+        if name not in given:
+            return F.lit(None).cast(kind)
+        typed = F.col(name).try_cast(kind)
+        return as_stored(typed, spec.max_lengths[name]) if name in spec.max_lengths else typed
+
+    return batch.select(*[value(f.name, f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
 def fill_defaults(batch: DataFrame, defaults: dict[str, Column]) -> DataFrame:
@@ -55,8 +72,14 @@ def load_time_defaults(columns=("created_at", "updated_at"), at: dt.datetime | N
 
 
 def bulk_append(batch: DataFrame, spec: TableSpec, location: str) -> None:
-    """Append rows (any column subset, any column order) to a typed table."""
-    align(batch, spec).write.mode("append").parquet(location)
+    """Append rows (any column subset, any column order) to a typed table.
+
+    A value that can't be read as its column's type stops the append with an error.
+    """
+    bad = unreadable(batch, spec)
+    message = F.concat(F.lit(f"{spec.name}: unreadable "), F.array_join(bad, ", "))
+    align(batch.filter(F.when(F.size(bad) > 0, F.raise_error(message).cast("boolean")).otherwise(True)), spec).write.mode(
+        "append").parquet(location)
 
 
 def violations(batch: DataFrame, spec: TableSpec, existing: DataFrame | None = None,
@@ -96,10 +119,15 @@ def atomic_append(batch: DataFrame, spec: TableSpec, location: str,
     The batch is written to a staging table first, so the rows that were checked are
     exactly the rows appended even if the source would give different rows when read
     again.  This is atomic for rule failures with one writer; it is not a transaction.
+    A value that can't be read as its column's type breaks the rule ``type``.
     """
-    staged = materialized(align(batch, spec), "append-stage")
+    marked = batch.withColumn("_unreadable", unreadable(batch, spec))
+    with_marks = replace(spec, schema=StructType([*spec.schema.fields, StructField("_unreadable", ArrayType(StringType()))]))
+    stage = materialized(align(marked, with_marks), "append-stage")
+    staged = stage.select(*spec.columns)
     existing = staged.sparkSession.read.parquet(location) if table_exists(staged.sparkSession, location) else None
-    found = materialized(violations(staged, spec, existing, parents), "append-violations")
+    types = stage.select(F.lit("type").alias("rule"), F.explode("_unreadable").alias("detail")).distinct()
+    found = materialized(types.unionByName(violations(staged, spec, existing, parents)), "append-violations")
     if found.isEmpty():
         staged.write.mode("append").parquet(location)
     return found

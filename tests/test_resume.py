@@ -13,7 +13,7 @@ from cadenza.plans.contacts import ClientIngest
 from cadenza.plans.loading import CatalogueLoader, decide_batches
 from cadenza.plans.salvage import salvage
 from cadenza.sources.catalogue import Catalogue, stream_scan, table_path
-from cadenza.sources.tables import atomic_append, create_table
+from cadenza.sources.tables import atomic_append, bulk_append, create_table
 from cadenza.specs import CATALOGUE, CONTACTS
 from cadenza.streaming.catalogue import CatalogueStream, catalogue_stream
 from cadenza.streaming.contacts import CONTACTS_PER_HOUR_SQL, HourlyContactStream
@@ -166,3 +166,18 @@ def test_contacts_behind_a_committed_one_are_kept_aside(spark, tmp_path):
         ingest.commit(spark.createDataFrame(part, CONTACTS.schema))
     assert [r["seq"] for r in ingest.late().collect()] == [3]
     assert sorted(r["seq"] for r in ingest.outcomes().collect()) == [1, 5, 6]
+
+
+def test_appends_are_strict(spark, tmp_path):
+    """An unreadable year is refused; spaces beyond the limit are cut."""
+    spec, at = CATALOGUE["albums"], str(tmp_path / "albums")
+    create_table(spark, spec, at)
+    row = spark.createDataFrame([("1", "x" * 100 + " " * 28, "20x0")], "id string, title string, release_year string")
+    assert [tuple(r) for r in atomic_append(row, spec, at).collect()] == [("type", "release_year")]
+    with pytest.raises(Exception, match="albums: unreadable release_year"):
+        bulk_append(row, spec, at)
+    assert spark.read.parquet(at).count() == 0
+    good = row.withColumn("release_year", F.lit("2000"))
+    assert atomic_append(good, spec, at).isEmpty()
+    bulk_append(good.withColumn("id", F.lit(2)), spec, at)
+    assert [tuple(r) for r in spark.read.parquet(at).orderBy("id").collect()] == [(i, "x" * 100, 2000, None) for i in (1, 2)]
