@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.session import materialized
 from cadenza.specs import TableSpec
 
 
@@ -57,8 +58,9 @@ def cascade_delete(tables: dict[str, DataFrame], specs: dict[str, TableSpec], ro
             out = out.withColumn("_removed", flag).select(*df.columns, "_removed")
         flagged[name] = out
         if "id" in df.columns:
-            removed_keys[name] = (out.filter(F.col("_removed")).select(F.col("id").alias("_key"))
-                                  .filter(F.col("_key").isNotNull()).distinct())
+            # written, so that the rows of one parent can be split over tasks in the joins that follow
+            removed_keys[name] = materialized(out.filter(F.col("_removed")).select(F.col("id").alias("_key"))
+                                              .filter(F.col("_key").isNotNull()).distinct(), "removed-keys")
     return flagged
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import over_limit, stored_length
+from cadenza.session import materialized
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -85,8 +86,12 @@ def later_copies(df: DataFrame, cols: list[str], order_col: str) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_column: str = "id") -> DataFrame:
-    """Child rows whose non-NULL reference equals no parent key (NULL references pass)."""
-    keys = parent.select(F.col(parent_column).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
+    """Child rows whose non-NULL reference equals no parent key (NULL references pass).
+
+    Parent keys are not made distinct: without an aggregate before the join, adaptive execution can
+    split the rows that refer to one parent.
+    """
+    keys = parent.select(F.col(parent_column).alias("_pk")).filter(F.col("_pk").isNotNull())
     return child.filter(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("_pk"), "left_anti")
 
@@ -100,6 +105,7 @@ def late_references(child: DataFrame, column: str, parent: DataFrame, parent_col
     first = (parent.filter(F.col(parent_column).isNotNull())
              .groupBy(F.col(parent_column).alias("_pk"))
              .agg(F.min(batch_col).alias("first_parent_batch")))
+    first = materialized(first, "first-parents")  # rows of one parent can be split over tasks then
     return (child.filter(F.col(column).isNotNull())
             .join(first, F.col(column) == F.col("_pk"))
             .filter(F.col("first_parent_batch") >= F.col(batch_col)).drop("_pk"))

@@ -42,8 +42,12 @@ def not_in_subquery(df: DataFrame, key: str, excluded: DataFrame, excluded_key:
 
 
 def without_match(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
-    """Rows whose key equals no non-NULL value of ``other_key`` (NOT EXISTS semantics)."""
-    keys = other.select(F.col(other_key).alias("_k")).filter(F.col("_k").isNotNull())
+    """Rows whose key equals no non-NULL value of ``other_key`` (NOT EXISTS semantics).
+
+    The other keys are made distinct before they are shuffled for the join, so that one that
+    holds a large share of the rows is one row by then.
+    """
+    keys = other.select(F.col(other_key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
     return df.join(keys, F.col(key) == F.col("_k"), "left_anti")
 
 
@@ -96,15 +100,18 @@ def avg_per_group(parent: DataFrame, child: DataFrame, parent_key: str, child_ke
 
 
 def distinct_related(start: DataFrame, hops: list[tuple[DataFrame, str, str]],
-                     cols: list[str]) -> DataFrame:
+                     cols: list[str], unique: tuple[str, ...] = ("id",)) -> DataFrame:
     """Distinct ``cols`` of the last table reachable from the (filtered) ``start``.
 
     Each hop ``(frame, key_in_previous, key_in_frame)`` is a left-semi join from the
-    keys reached so far, so paths never multiply rows.
+    keys reached so far, so paths never multiply rows.  Keys named in ``unique`` hardly repeat
+    and are not made distinct: without an aggregate before the join, adaptive execution can split
+    the rows of a key that many refer to.
     """
     reached = start
     for i, (frame, prev_key, key) in enumerate(hops):
-        keys = reached.select(F.col(prev_key).alias(f"_k{i}")).filter(F.col(f"_k{i}").isNotNull()).distinct()
+        keys = reached.select(F.col(prev_key).alias(f"_k{i}")).filter(F.col(f"_k{i}").isNotNull())
+        keys = keys if prev_key in unique else keys.distinct()
         reached = frame.join(keys, frame[key] == keys[f"_k{i}"], "left_semi")
     return reached.select(*cols).distinct()
 

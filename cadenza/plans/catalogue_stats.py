@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.durations import duration_seconds_sql, parse_duration
 from cadenza.functions.text import matched_terms
 from cadenza.operators.relations import top_with_ties, without_match
+from cadenza.session import materialized
 
 SECS = duration_seconds_sql("duration")
 
@@ -135,6 +136,7 @@ def tracks_longer_than_album_average(tracks: DataFrame) -> DataFrame:
          .select("id", "album_id", F.col("seconds").alias("duration_seconds")))
     avg = t.groupBy("album_id").agg(
         (F.sum("duration_seconds").cast("double") / F.count(F.lit(1))).alias("album_avg_seconds"))
+    avg = materialized(avg, "album-averages")  # the tracks of one album can be split over tasks then
     return (t.join(avg, "album_id").filter(F.col("duration_seconds") > F.col("album_avg_seconds"))
             .select("id", "album_id", "duration_seconds", "album_avg_seconds"))
 
@@ -373,11 +375,15 @@ WHERE length = (SELECT max(length) FROM r r2 WHERE r2.genre_id = r.genre_id)
 
 def genre_year_track_counts(tracks: DataFrame, albums: DataFrame, artist_albums: DataFrame,
                             artist_genres: DataFrame) -> DataFrame:
-    """Distinct track ids per genre and album release year."""
+    """Distinct track ids per genre and album release year.
+
+    Years and genres are joined per album and written first; tracks then take one join, in which
+    those of a large album can be split over tasks.
+    """
     years = albums.filter(F.col("release_year").isNotNull()).select(
         F.col("id").alias("album_id"), "release_year").distinct()
-    ag = album_genres(artist_albums, artist_genres)
-    rows = (track_albums(tracks).join(years, "album_id").join(ag, "album_id")
+    ag = materialized(album_genres(artist_albums, artist_genres).join(years, "album_id"), "album-genre-years")
+    rows = (track_albums(tracks).join(ag, "album_id")
             .select("genre_id", "release_year", "track_id").distinct())
     return rows.groupBy("genre_id", "release_year").agg(F.count(F.lit(1)).alias("tracks"))
 

@@ -68,13 +68,18 @@ EXPORT_COLUMNS = ["track_id", "track_title", "duration_seconds", "album_id", "al
 
 
 def track_paths(tracks: DataFrame, albums: DataFrame, artist_albums: DataFrame, artists: DataFrame) -> DataFrame:
-    """One wide row per (track, album, artist link, artist) combination."""
+    """One wide row per (track, album, artist link, artist) combination.
+
+    Albums and their artists are joined and written first, so that tracks take one join, in which
+    those of a large album can be split over tasks.
+    """
     t = tracks.select(F.col("id").alias("track_id"), F.col("title").alias("track_title"),
                       parse_duration("duration").alias("duration_seconds"), "album_id")
     a = albums.select(F.col("id").alias("album_id"), F.col("title").alias("album_title"), "release_year")
     aa = artist_albums.select("album_id", "artist_id")
     ar = artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"))
-    return t.join(a, "album_id").join(aa, "album_id").join(ar, "artist_id").select(*EXPORT_COLUMNS)
+    credits = materialized(aa.join(ar, "artist_id").join(a, "album_id"), "album-credits")
+    return t.join(credits, "album_id").select(*EXPORT_COLUMNS)
 
 
 def export_track_paths(spark, tables, out: str, max_records_per_file: int = 1_000_000) -> DataFrame:

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from cadenza import jobs
+from cadenza.sources.catalogue import table_path
+from cadenza.specs import CATALOGUE
 from tests.compare import data_dir
 
 READ_ONLY = ["longest_tracks", "tracks_min_duration", "compilations_2018_2020", "single_word_artists", "titles_with_my",
@@ -42,3 +44,32 @@ def test_year_filter_and_projection_reach_the_scan(spark):
 def test_name_filter_reaches_the_scan(spark):
     plan = plan_of(jobs.compilations_with_artist(spark, data_dir("sf0.001")))
     assert "EqualTo(name,Velmar Quisto)" in plan
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, tmp_path_factory):
+    """The catalogue with several files for each table, as rows of one file are never split."""
+    folder = str(tmp_path_factory.mktemp("files"))
+    for name in CATALOGUE:
+        spark.read.parquet(table_path(data_dir("sf0.01"), name)).repartition(6).write.parquet(table_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize("name", ["tracks_longer_than_album_average", "audit_foreign_keys", "audit_late_references",
+                                  "genre_year_track_counts"])
+def test_rows_of_a_large_album_are_split_over_tasks(spark, many_files, name):
+    """With broadcasts off and low limits, the join of tracks to albums is planned as a skewed one."""
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "16k",
+           "spark.sql.shuffle.partitions": "40"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        found = getattr(jobs, name)(spark, many_files)
+        found.collect()
+        assert "skew=true" in plan_of(found)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
