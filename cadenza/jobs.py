@@ -7,6 +7,7 @@ that write take their output folder from :func:`cadenza.session.output_location`
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.plans import audits, catalogue_stats as stats, reports
 from cadenza.sources.catalogue import Catalogue
@@ -294,6 +295,60 @@ def catalogue_diff(spark, root, target: str | None = None):
     return editing.compare(versions.tables(loaded), versions.tables(edited))
 
 
+def running_catalogue_totals(spark, root, target: str | None = None):
+    """Every value that artist counts per genre and track totals per album had through loads and edits.
+
+    Versions of the catalogue and its totals stay under ``target``; a run that was stopped goes on from there.
+    """
+    from cadenza.operators.integrity import union_all
+    from cadenza.plans import editing, totals
+    from cadenza.session import output_location
+    from cadenza.sources.versions import VersionedTables
+    cat, target = Catalogue(spark, root), target or output_location(spark, "catalogue-totals")
+    tables = _tables(cat)
+    versions, stored = VersionedTables(spark, f"{target}/catalogue"), VersionedTables(spark, f"{target}/totals")
+    if stored.latest() == 0:
+        accepted = editing.accepted_catalogue(tables)
+        if versions.latest() == 0:
+            versions.commit({n: df.drop("batch") for n, df in accepted.items()})
+        totals.advance(stored, totals.summed(accepted, F.col("batch")))
+    if versions.latest() == 1:
+        editing.apply_edits(versions, cat.catalogue_edits)
+    if stored.latest() == 1:
+        last = union_all([df.select("batch") for df in tables.values()]).agg(F.max("batch")).first()[0] or 0
+        totals.advance(stored, totals.edit_changes(versions.tables(1), versions.tables(2), cat.catalogue_edits, F.lit(last + 1)))
+    return totals.history(stored)
+
+
+def refresh_track_copy(spark, root, url: str | None = None, properties: dict | None = None):
+    """Bring a database copy of the loaded tracks up to date with the catalogue's edits; defaults to an in-process Derby database."""
+    import uuid
+
+    from cadenza.plans import editing
+    from cadenza.session import output_location
+    from cadenza.sources import jdbc, refresh
+    from cadenza.sources.versions import VersionedTables
+    cat, versions = Catalogue(spark, root), VersionedTables(spark, output_location(spark, "catalogue-versions"))
+    loaded = versions.commit(editing.loaded_catalogue(_tables(cat)))
+    edited = editing.apply_edits(versions, cat.catalogue_edits)
+    props = properties or {"driver": jdbc.DERBY_DRIVER}
+    db, table = url or jdbc.in_process_derby_url(f"cadenza_{uuid.uuid4().hex[:12]}"), f"TRACKS_{uuid.uuid4().hex[:8].upper()}"
+    jdbc.write_jdbc(versions.tables(loaded)["tracks"], db, table, props, 4)
+    return refresh.refresh(versions.tables(edited)["tracks"], db, table, props, "id")
+
+
+def clustered_track_export(spark, root, target: str | None = None):
+    """Export the loaded tracks in 64 files, of which a filter on release year or length reads only a few."""
+    from cadenza.plans.editing import loaded_catalogue
+    from cadenza.session import materialized, output_location
+    from cadenza.sources.clustered import write_clustered
+    loaded = loaded_catalogue(_tables(Catalogue(spark, root)))
+    years = loaded["albums"].select(F.col("id").alias("album_id"), "release_year")
+    tracks = materialized(loaded["tracks"].join(years, "album_id", "left").select(
+        F.col("id").alias("track_id"), "release_year", "duration_seconds"), "track-years")
+    return write_clustered(tracks, target or output_location(spark, "track-files"), "release_year", "duration_seconds", "track_id")
+
+
 def loaded_tracks(spark, root):
     """The tracks table as the ordered load leaves it, lengths in seconds."""
     from cadenza.plans.loading import accepted_rows, decide_batches
