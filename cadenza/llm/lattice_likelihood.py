@@ -3,8 +3,12 @@
 A word can be cut into vocabulary pieces in many ways.  Its lattice has an arc for every piece
 and, for words met in the training texts, one for the whole word; the probability of a word is
 the sum over all paths, and that of a text the product over its words and its end.  Whole-word
-arcs are weighted by the words' counts, pieces by the scores of an existing vocabulary, which get
-the share of unseen words (Witten-Bell: distinct words in relation to all).
+arcs are weighted by the words' counts, pieces by their probabilities, which get the share of
+unseen words (Witten-Bell: distinct words in relation to all).
+
+The pieces are those of an existing vocabulary, whose scores are the first guess of their
+probabilities.  Expectation maximisation over the lattices of all distinct training words improves
+on it: each word was new once, and new words are what the pieces have to tell.
 
 Word counts cover all training texts.  Each distinct word's lattice is evaluated once.  A bounded
 number of the most frequent words goes to every task; the rest meet the texts in a join.
@@ -25,7 +29,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from cadenza.llm.sentencepiece_codec import piece_scores
 from cadenza.llm.texts import whole_text
-from cadenza.llm.vocabulary import SPACE, Remembered, read_model, vocabulary
+from cadenza.llm.vocabulary import read_model, vocabulary
+from cadenza.llm.word_lattices import Lattices
 from cadenza.session import materialized
 
 #: Most frequent words that every task holds, and the longest of them in bytes.
@@ -33,36 +38,43 @@ COMMON_WORDS = 200_000
 COMMON_BYTES = 40
 #: Distinct words that a task counts before it hands them on.
 COUNTED = 500_000
+#: Passes over the distinct words to fit the pieces, and the count that a piece has before the first word.
+PASSES = 3
+BEFORE = 0.1
+
 
+def first_guess(model: bytes) -> bytes:
+    """Log probabilities of the vocabulary's pieces by its own scores, as packed doubles."""
+    return np.array(list(piece_scores(vocabulary(model).scores).values())).tobytes()
 
-def forward(text: str, scores: dict[str, float], longest: int, unknown: float) -> float:
-    """Log of the summed probability of all ways to cut ``text`` into pieces.
 
-    A character that is no piece itself counts as one with the log probability ``unknown``.
+def fit_pieces(words: DataFrame, model: bytes, passes: int = PASSES, before: float = BEFORE) -> bytes:
+    """Log probabilities of the vocabulary's pieces, fitted to the distinct ``word`` values, as packed doubles.
+
+    Tasks sum up expected counts; the driver gets one number for each piece of the vocabulary.
     """
-    total = [0.0]
-    for end in range(1, len(text) + 1):
-        arcs = [total[start] + score for start in range(max(0, end - longest), end)
-                if (score := scores.get(text[start:end])) is not None]
-        if text[end - 1] not in scores:
-            arcs.append(total[end - 1] + unknown)
-        top = max(arcs)
-        total.append(top if len(arcs) == 1 else top + math.log(sum(math.exp(a - top) for a in arcs)))
-    return total[-1]
+    fitted = first_guess(model)
+    for _ in range(passes):
+        def expect(batches: Iterator[pa.RecordBatch], fitted: bytes = fitted) -> Iterator[pa.RecordBatch]:
+            lattices = _lattices(model, fitted)
+            n = sum((lattices.expected(_texts(batch.column("word"))) for batch in batches), np.zeros(len(fitted) // 8))
+            at = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(n[at])], ["piece", "n"])
+
+        sums = words.select("word").mapInArrow(expect, "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+        mass = np.full(len(fitted) // 8, before)
+        mass[sums["piece"].to_numpy()] += sums["n"].to_numpy()
+        fitted = np.log(mass / mass.sum()).tobytes()
+    return fitted
 
 
 @lru_cache(maxsize=2)
-def _lattice(model: bytes) -> tuple[Remembered, object]:
-    words = vocabulary(model)
-    scores = piece_scores(words.scores)
-    longest, unknown = max(map(len, scores)), min(s for s in scores.values()) - math.log(256)
-    return Remembered(lambda part: forward(part, scores, longest, unknown)), words.parts
+def _lattices(model: bytes, fitted: bytes) -> Lattices:
+    return Lattices(model, fitted)
 
 
-def word_log10(model: bytes, word: bytes) -> float:
-    """Log10 probability of a word by its pieces alone."""
-    parts, cut = _lattice(model)
-    return sum(map(parts.__getitem__, cut(SPACE + word.decode("utf-8", "replace")))) / math.log(10)
+def _texts(words: pa.Array) -> list[str]:
+    return [word.decode("utf-8", "replace") for word in words.to_pylist()]
 
 
 def count_words(docs: DataFrame, text_col: str, training: Column) -> DataFrame:
@@ -101,6 +113,7 @@ def score(docs: DataFrame, model_path: str, training: Column, id_col: str = "doc
     """
     model = read_model(model_path)
     counts = materialized(count_words(docs, text_col, training), "word-counts")
+    fitted = fit_pieces(counts.where("count > 0"), model)
     ends = docs.where(training).count()
     seen = counts.where("count > 0").agg(F.sum("count").alias("n"), F.count("*").alias("v")).first()
     tokens, kinds = (seen["n"] or 0) + ends, seen["v"] + (ends > 0)
@@ -115,8 +128,8 @@ def score(docs: DataFrame, model_path: str, training: Column, id_col: str = "doc
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, n = batch.column("word").to_pylist(), batch.column("count").to_pylist()
-            both = np.array([log10_of(c, word_log10(model, w)) for w, c in zip(words, n)]).reshape(-1, 2)
+            pieces = _lattices(model, fitted).log_probabilities(_texts(batch.column("word"))) / math.log(10)
+            both = np.array([log10_of(c, p) for c, p in zip(batch.column("count").to_pylist(), pieces.tolist())]).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("count"), pa.array(both[:, 0]), pa.array(both[:, 1])],
                                              ["word", "count", "base", "lattice"])
 

@@ -1,7 +1,8 @@
 """URL filter from path templates and a rule list.
 
 Every host gets a tree of path templates: segments that few of its urls share become wildcards.
-Branches under one parent whose labelled urls are blocked about equally often are merged.  A
+Branches under one parent are merged unless a test of two shares tells one from its siblings: its
+labelled urls are blocked more or less often than theirs, by more than chance explains.  A
 branch is rejected if the smoothed share of blocked urls among its labelled ones is high.
 Urls are labelled by the rule list, which also has the last word on the urls it covers.
 
@@ -40,7 +41,8 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url",
-          common: float = 0.02, least: int = 3, prior_weight: float = 10.0, reject: float = 0.7) -> DataFrame:
+          common: float = 0.02, least: int = 3, prior_weight: float = 10.0, reject: float = 0.7,
+          apart: float = 1.96) -> DataFrame:
     """``(id, host, path, rule, verdict, template, blocked_share)`` for every page.
 
     A path segment stays literal if at least ``common`` of its host's urls, and ``least`` of them,
@@ -57,8 +59,9 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
         .withColumn("segments", F.split("path", "/")), "urls")
     hosts = urls.groupBy("host").agg(F.count("*").alias("n_urls"))
     literal = (urls.select("host", F.posexplode("segments").alias("depth", "segment"))
-               .groupBy("host", "depth", "segment").agg(F.count("*").alias("n")).join(hosts, "host")
-               .where(F.col("n") >= F.greatest(common * F.col("n_urls"), F.lit(least)))
+               .groupBy("host", "depth", "segment").agg(F.count("*").alias("n"))
+               .where(F.col("n") >= least).join(hosts, "host")
+               .where(F.col("n") >= common * F.col("n_urls"))
                .groupBy("host").agg(F.collect_set(F.concat_ws(":", "depth", "segment")).alias("literal")))
     literal = materialized(literal, "url-literals")
 
@@ -81,11 +84,17 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
         return (bad + prior_weight * prior) / (n + prior_weight)
 
     per_host = leaves.groupBy("host").agg(smoothed(F.sum("bad"), F.sum("n"), F.lit(overall)).alias("prior"))
-    alike = F.round(2 * smoothed(F.col("bad"), F.col("n"), F.col("prior")))  # mostly clean, mixed, mostly blocked
-    branches = leaves.join(per_host, "host").withColumn("alike", alike)
-    merged = branches.groupBy("host", "parent", "alike").agg(
+    siblings = leaves.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
+    other_n, other_bad = F.col("all_n") - F.col("n"), F.col("all_bad") - F.col("bad")
+    share = F.try_divide("all_bad", "all_n")
+    chance = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), "n") + F.try_divide(F.lit(1), other_n)))
+    gap = F.abs(F.try_divide("bad", "n") - F.try_divide(other_bad, other_n))
+    differs = F.coalesce((chance > 0) & (gap > apart * chance), F.lit(False))  # a branch without labels has no share
+    branches = (leaves.join(siblings, ["host", "parent"]).join(per_host, "host")
+                .withColumn("group", F.when(differs, F.col("template")).otherwise("")))
+    merged = branches.groupBy("host", "parent", "group").agg(
         smoothed(F.sum("bad"), F.sum("n"), F.first("prior")).alias("blocked_share"))
-    shares = materialized(branches.join(merged, ["host", "parent", "alike"]).select("host", "template", "parent", "blocked_share"),
+    shares = materialized(branches.join(merged, ["host", "parent", "group"]).select("host", "template", "parent", "blocked_share"),
                           "url-branches")
     own = F.when(F.col("blocked_share") >= reject, "block").otherwise("allow")
     return placed.join(shares, ["host", "template", "parent"]).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cadenza.llm import (byte_sharding, decontamination, jobs, lattice_likelihood, line_quality, pairwise_quality,
-                         sentencepiece_codec, simhash_groups, template_extraction, token_counts, url_templates)
+                         sentencepiece_codec, simhash_groups, template_extraction, token_counts, url_templates, word_lattices)
 from cadenza.llm.vocabulary import read_model
 from tests.llm import brute
 
@@ -143,7 +143,7 @@ def test_best_segmentation_equals_all_segmentations():
     for text in map("".join, itertools.product("ab", repeat=7)):
         every = [sum(map(scores.get, way)) for way in ways(text)]
         assert math.isclose(sum(scores[pieces[i]] for i in segmenter.encode(text)), max(every))
-        assert math.isclose(lattice_likelihood.forward(text, scores, 3, -9.0), math.log(sum(map(math.exp, every))))
+        assert math.isclose(word_lattices.forward(text, scores, 3, -9.0), math.log(sum(map(math.exp, every))))
 
 
 def test_likelihood(docs, model):
@@ -207,6 +207,31 @@ def test_urls_without_a_rule_follow_their_template(spark):
         ("/offers/*", "block"): 5, ("/news/*", "allow"): 5, ("/about/*", "allow"): 5}
 
 
+def test_branches_merge_unless_their_shares_differ(spark):
+    """Labelled urls of each branch, blocked ones among them, and what a url without a rule gets."""
+    branches = {"sold": (100, 74, "block"), "read": (100, 30, "allow"), "new": (4, 2, "allow"), "none": (0, 0, "allow"), "bad": (80, 76, "block")}
+    rules = [("shop.net", f"/{name}/{k}", verdict) for name in branches for k, verdict in ((1, "block"), (2, "allow"))]
+    urls = [f"http://shop.net/{name}/{1 if i < bad else 2}{i:03}" for name, (n, bad, _) in branches.items() for i in range(n)]
+    urls += [f"http://shop.net/{name}/9{i}" for name in branches for i in range(12)]
+    got = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    found = {(r["template"], r["verdict"], round(r["blocked_share"], 9)) for r in got.where("rule is null").collect()}
+
+    all_n, all_bad = sum(n for n, _, _ in branches.values()), sum(bad for _, bad, _ in branches.values())
+    prior = (all_bad + 10 * (all_bad + 1) / (all_n + 2)) / (all_n + 10)
+
+    def differs(n, bad):
+        share = all_bad / all_n
+        chance = (share * (1 - share) * (1 / n + 1 / (all_n - n))) ** 0.5 if n else 0
+        return n > 0 and abs(bad / n - (all_bad - bad) / (all_n - n)) > 1.96 * chance
+
+    pool = [(n, bad) for n, bad, _ in branches.values() if not differs(n, bad)]
+    want = set()
+    for name, (n, bad, verdict) in branches.items():
+        n, bad = (n, bad) if differs(n, bad) else map(sum, zip(*pool))
+        want.add((f"/{name}/*", verdict, round((bad + 10 * prior) / (n + 10), 9)))
+    assert found == want
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title><script>x='<p>'</script></head><body><nav><a>Home</a></nav><article><h1>A &amp; B</h1>"
             "<p>One <b>t</b>wo\n three<p>{}</p><p>Rate this page</p><div class='comments'>hi</div></article><footer>c</footer>")
