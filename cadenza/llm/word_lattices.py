@@ -142,10 +142,13 @@ class Lattices:
             ahead = self.ahead(arcs)
             # share[k], over ahead[k], is the part of all paths that pass position k
             share = [np.zeros(len(texts)) for _ in arcs] + [np.ones(len(texts))]
+            pieces, parts = [], []
             for end in range(len(arcs), 0, -1):
                 onward = share[end] / ahead[end]
                 for start, piece, chance in arcs[end - 1]:
                     part = ahead[start] * chance * onward
                     share[start] += part
-                    counts += np.bincount(piece % len(counts), part, len(counts))
+                    pieces.append(piece)
+                    parts.append(part)
+            counts += np.bincount(np.concatenate(pieces) % len(counts), np.concatenate(parts), len(counts))
         return counts[:-1]
