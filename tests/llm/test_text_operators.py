@@ -165,6 +165,28 @@ def test_quality_ranking_on_held_out_documents(spark):
     assert sum(r["predicted"] == r["quality"] for r in got) >= 0.95 * len(got) > 0
 
 
+def labelled_texts(spark, n):
+    """Made-up texts of digits and letters, two good ones for each bad one."""
+    text = F.concat_ws(" ", F.sha2(F.col("id").cast("string"), 512), F.repeat(F.lit("a"), (F.col("id") * 7919 % 1009).cast("int")))
+    return spark.range(n).select(F.col("id").alias("doc_id"), text.alias("text"), F.when(F.col("id") % 3 > 0, 1).otherwise(0).alias("quality"))
+
+
+def test_quality_cut_counts_all_labels(spark):
+    rows = labelled_texts(spark, 18000)
+    ranking = pairwise_quality.fit(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    scored = pairwise_quality.score(rows, ranking)
+    assert scored.where("score < 0.5 - 1e-9").count() <= 6000 <= scored.where("score < 0.5 + 1e-9").count()  # equal scores at the cut
+
+
+def test_quality_groups_hold_every_document(spark, monkeypatch):
+    monkeypatch.setattr(pairwise_quality, "GROUP", 50)
+    monkeypatch.setattr(pairwise_quality, "LEAST", 20)
+    rows = spark.range(1000).select("id", F.when(F.col("id") < 30, 0).otherwise(1).alias("label"), F.array(F.col("id").cast("double")).alias("x"))
+    groups = [[np.frombuffer(r[k]).tolist() for k in ("good", "bad")] for r in pairwise_quality.comparison_groups(rows, {0: 30, 1: 970}).collect()]
+    assert len(groups) == 20 and all(len(set(bad)) == len(bad) >= 8 for _, bad in groups)
+    assert sorted(x for good, _ in groups for x in good) == list(range(30, 1000)) and {x for _, bad in groups for x in bad} == set(range(30))
+
+
 def test_quality_without_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     ranking = pairwise_quality.fit(docs, none)
