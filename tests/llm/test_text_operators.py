@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cadenza.llm import (byte_sharding, decontamination, jobs, lattice_likelihood, line_quality, pairwise_quality,
                          sentencepiece_codec, simhash_groups, template_extraction, token_counts, url_templates, word_lattices)
+from cadenza.llm.texts import crc32_remainder
 from cadenza.llm.vocabulary import read_model
 from tests.llm import brute
 
@@ -167,17 +168,25 @@ def test_quality_ranking_on_held_out_documents(spark):
 
 def labelled_texts(spark, n):
     """Made-up texts of digits and letters, two good ones for each bad one."""
-    text = F.concat_ws(" ", F.sha2(F.col("id").cast("string"), 512), F.repeat(F.lit("a"), (F.col("id") * 7919 % 1009).cast("int")))
+    text = F.concat_ws(" ", F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 20),
+                       F.repeat(F.lit("a"), (F.col("id") * 7919 % 5003 + 200).cast("int")))
     return spark.range(n).select(F.col("id").alias("doc_id"), text.alias("text"), F.when(F.col("id") % 3 > 0, 1).otherwise(0).alias("quality"))
 
 
 def test_quality_cut_counts_all_labels(spark):
-    rows = labelled_texts(spark, 18000)
+    rows = labelled_texts(spark, 18000).withColumn("doc_id", F.col("doc_id").cast("string"))
     ranking = pairwise_quality.fit(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
     scored = pairwise_quality.score(rows, ranking)
     assert scored.where("score < 0.5 - 1e-9").count() <= 6000 <= scored.where("score < 0.5 + 1e-9").count()  # equal scores at the cut
 
 
+def test_pipeline_classifier_learns_from_all_labels(spark, tmp_path):
+    rows = labelled_texts(spark, 27500).where(crc32_remainder("doc_id", 3) != 1)  # none is held out
+    rows.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    good, kept = rows.where("quality = 1").count(), corpus_pipeline.quality_classifier(spark, rows.select("doc_id", "text"), str(tmp_path)).count()
+    assert good > 10000 and abs(kept - good) <= 9  # a few texts have equal scores at the cut
+
+
 def test_quality_groups_hold_every_document(spark, monkeypatch):
     monkeypatch.setattr(pairwise_quality, "GROUP", 50)
     monkeypatch.setattr(pairwise_quality, "LEAST", 20)
