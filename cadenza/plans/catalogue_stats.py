@@ -56,6 +56,21 @@ def track_genres(tracks: DataFrame, artist_albums: DataFrame, artist_genres: Dat
             .select("genre_id", "track_id").distinct())
 
 
+def tracks_reached(tracks: DataFrame, reach: DataFrame, by: list[str]) -> DataFrame:
+    """Number of distinct track ids per value of ``by``, as ``tracks``; ``reach`` has distinct rows of ``album_id`` and ``by``.
+
+    A track on one album meets each value once, so such tracks are only counted.  Those on several
+    albums are made distinct.
+    """
+    placed = materialized(tracks.filter(F.col("id").isNotNull() & F.col("album_id").isNotNull()).groupBy(F.col("id").alias("track_id"))
+                          .agg(F.min("album_id").alias("album_id"), F.max("album_id").alias("_last")), "track-albums")
+    once = placed.filter("album_id = _last").join(reach, "album_id").groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    several = placed.filter("album_id <> _last").select("track_id")
+    again = (track_albums(tracks.join(several, F.col("id") == F.col("track_id"), "left_semi")).join(reach, "album_id")
+             .select(*by, "track_id").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("_n")))
+    return once.unionByName(again).groupBy(*by).agg(F.sum("_n").alias("tracks"))
+
+
 def compilation_track_ids(compilation_tracks: DataFrame) -> DataFrame:
     """Distinct non-NULL ``(compilation_id, track_id)`` pairs."""
     return (compilation_tracks.filter(F.col("compilation_id").isNotNull() & F.col("track_id").isNotNull())
@@ -383,9 +398,7 @@ def genre_year_track_counts(tracks: DataFrame, albums: DataFrame, artist_albums:
     years = albums.filter(F.col("release_year").isNotNull()).select(
         F.col("id").alias("album_id"), "release_year").distinct()
     ag = materialized(album_genres(artist_albums, artist_genres).join(years, "album_id"), "album-genre-years")
-    rows = (track_albums(tracks).join(ag, "album_id")
-            .select("genre_id", "release_year", "track_id").distinct())
-    return rows.groupBy("genre_id", "release_year").agg(F.count(F.lit(1)).alias("tracks"))
+    return tracks_reached(tracks, ag, ["genre_id", "release_year"])
 
 
 GENRE_YEAR_TRACK_COUNTS_SQL = """

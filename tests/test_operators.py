@@ -10,6 +10,7 @@ from cadenza.functions.durations import duration_minutes, duration_seconds, pars
 from cadenza.functions.ids import assign_ids, running_max_before
 from cadenza.operators import filters, relations
 from cadenza.operators.integrity import check_foreign_key, check_max_length, check_primary_key, check_unique
+from cadenza.plans.catalogue_stats import tracks_reached
 from cadenza.sources.tables import atomic_append, bulk_append, create_table, fill_defaults, load_time_defaults, resolve_keys
 from cadenza.specs import CATALOGUE, CLIENTS
 
@@ -213,3 +214,12 @@ def test_small_helpers(spark):
     i = spark.range(1).select(duration_interval(F.lit(3661)).alias("i")).first()[0]
     assert i == dt.timedelta(hours=1, minutes=1, seconds=1)
     assert checkpointed(left).count() == 2
+
+
+def test_tracks_reached_counts_a_track_once_for_each_value(spark):
+    """Tracks on one album, on two that share a genre, on two that don't, entered twice, and without an album."""
+    tracks = spark.createDataFrame([(1, 10), (1, 10), (2, 10), (2, 20), (3, 10), (3, 30), (4, None), (None, 10), (5, 30), (6, 99)],
+                                   "id long, album_id long")
+    reach = spark.createDataFrame([(10, 7), (10, 8), (20, 7), (30, 9)], "album_id long, genre_id long")
+    got = tracks_reached(tracks, reach, ["genre_id"]).collect()
+    assert {r["genre_id"]: r["tracks"] for r in got} == {7: 3, 8: 3, 9: 2} and len(got) == 3
