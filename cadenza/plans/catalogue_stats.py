@@ -531,10 +531,8 @@ def genre_decade_profile(tracks: DataFrame, albums: DataFrame, artist_albums: Da
     album_artist_genre = album_artists(artist_albums).join(ag, "artist_id").join(decades, "album_id")
     artists = (album_artist_genre.select("genre_id", "decade", "artist_id").distinct()
                .groupBy("genre_id", "decade").agg(F.count(F.lit(1)).alias("artists")))
-    tracks_per = (track_albums(tracks).join(album_artist_genre.select("album_id", "genre_id", "decade").distinct(),
-                                            "album_id")
-                  .select("genre_id", "decade", "track_id").distinct()
-                  .groupBy("genre_id", "decade").agg(F.count(F.lit(1)).alias("tracks")))
+    album_decades = materialized(album_artist_genre.select("album_id", "genre_id", "decade").distinct(), "album-genre-decades")
+    tracks_per = tracks_reached(tracks, album_decades, ["genre_id", "decade"])
     return (artists.join(tracks_per, ["genre_id", "decade"], "left")
             .select("genre_id", "decade", F.coalesce("tracks", F.lit(0)).cast("bigint").alias("tracks"), "artists"))
 
