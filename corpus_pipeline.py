@@ -18,8 +18,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that rank below the cut learned from quality labels."""
-    ranking = jobs.quality_ranking(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Drop documents that rank below the cut learned from all quality labels."""
+    ranking = pairwise_quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return pairwise_quality.keep_good(docs, ranking)
 
 

@@ -187,6 +187,13 @@ def test_pipeline_classifier_learns_from_all_labels(spark, tmp_path):
     assert good > 10000 and abs(kept - good) <= 9  # a few texts have equal scores at the cut
 
 
+def test_pipeline_classifier_holds_no_label_back(spark, tmp_path):
+    rows = labelled_texts(spark, 3000).where(crc32_remainder("doc_id", 3) == 1)  # the ids that a held-out test leaves out
+    rows.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    good, kept = rows.where("quality = 1").count(), corpus_pipeline.quality_classifier(spark, rows.select("doc_id", "text"), str(tmp_path)).count()
+    assert rows.count() > good and abs(kept - good) <= 9
+
+
 def test_quality_groups_hold_every_document(spark, monkeypatch):
     monkeypatch.setattr(pairwise_quality, "GROUP", 50)
     monkeypatch.setattr(pairwise_quality, "LEAST", 20)
