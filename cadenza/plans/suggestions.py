@@ -3,6 +3,9 @@
 Two names are at most two edits apart only if deleting up to two characters from each can
 give the same text.  Every name is therefore turned into hashes of all texts it gives that way,
 and only names that share a hash are compared.  A chance hash match costs one comparison.
+
+There are about a hundred times as many hashes as stored names.  A small bitmap of the hashes of
+missing names tells which of them can match, so that the others are dropped where they arise.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ SIDES = {("artist_album", "from"): ("artists", "name"), ("artist_album", "to"):
          ("compilation_track", "from"): ("compilations", "title"), ("compilation_track", "to"): ("tracks", "title")}
 #: Hashes worked out at once.
 CHUNK = 2 ** 20
+#: Bits in one slice of a bitmap of hashes, and most bits in all of it (32 MB).
+SLICE, MOST_BITS = 2 ** 20, 2 ** 28
 
 
 @F.pandas_udf(StringType())
@@ -64,13 +69,49 @@ def shortened(names: list[str], seeds: np.ndarray) -> Iterator[tuple[np.ndarray,
             yield np.repeat(own, mixed.shape[1]), mixed.ravel().view(np.int64)
 
 
-def name_hashes(names: DataFrame) -> DataFrame:
-    """``hash, name_key`` for every hash of the names in ``table_name, plain, name_key``."""
+def hash_bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bitmap with two bits set for each value of the column ``hash``; see :func:`may_hold`."""
+    size = min(MOST_BITS, max(SLICE, 2 ** (16 * hashes.count()).bit_length()))
+    places = F.explode(F.array(*[F.shiftrightunsigned("hash", n).bitwiseAND(F.lit(size - 1)) for n in (36, 8)])).alias("place")
+
+    def filled(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(SLICE, dtype=bool)
+        bits[group["place"].to_numpy() % SLICE] = True
+        return pd.DataFrame({"slice": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    bitmap = np.zeros((size // SLICE, SLICE // 8), dtype=np.uint8)
+    slices = hashes.select(places).distinct().groupBy(F.floor(F.col("place") / SLICE).alias("slice"))
+    for row in slices.applyInPandas(filled, "slice long, bits binary").toLocalIterator():
+        bitmap[row["slice"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bitmap.ravel()
+
+
+def may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes can be among those of the bitmap: all that are, and a few others."""
+    def test(at: np.ndarray, shift: int) -> np.ndarray:
+        place = (at.view(np.uint64) >> np.uint64(shift)) & np.uint64(8 * len(bitmap) - 1)
+        return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+    found = test(hashes, 36)
+    found[found] = test(hashes[found], 8)
+    return found
+
+
+def name_hashes(names: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+    """``hash, name_key`` for every hash of the names in ``table_name, plain, name_key``.
+
+    With a bitmap ``among``, hashes that it can't hold are left out.
+    """
+    bitmap = None if among is None else names.sparkSession.sparkContext.broadcast(among)
+
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seeds = pd.util.hash_array(batch["table_name"].to_numpy(dtype=object), categorize=True)
             keys = batch["name_key"].to_numpy()
             for at, hashes in shortened(list(batch["plain"]), seeds):
+                if bitmap is not None:
+                    held = may_hold(bitmap.value, hashes)
+                    at, hashes = at[held], hashes[held]
                 yield pd.DataFrame({"hash": hashes, "name_key": keys[at]})
 
     return names.select("table_name", "plain", "name_key").mapInPandas(hashed, "hash long, name_key long")
@@ -97,7 +138,7 @@ def suggest_link_names(named_links: DataFrame, tables: dict[str, DataFrame]) ->
     close = known.select("table_name", "plain", "name_key").distinct().join(
         F.broadcast(sizes), [known["table_name"] == sizes["table_name"], F.char_length("plain") == sizes["size"]], "left_semi")
     wanted = materialized(name_hashes(missing.select("table_name", "plain", "name_key").distinct()).distinct(), "name-hashes")
-    pairs = (name_hashes(close).withColumnRenamed("name_key", "known_key").join(wanted, "hash")
+    pairs = (name_hashes(close, hash_bitmap(wanted)).withColumnRenamed("name_key", "known_key").join(wanted, "hash")
              .select("name_key", "known_key").distinct())
 
     distance = F.levenshtein("plain", "known_plain", NEAR)

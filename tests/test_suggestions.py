@@ -5,7 +5,7 @@ import unicodedata
 
 import pytest
 
-from cadenza.plans.suggestions import suggest_link_names
+from cadenza.plans.suggestions import hash_bitmap, name_hashes, suggest_link_names
 from cadenza.sources.catalogue import Catalogue
 from tests.compare import data_dir
 
@@ -83,3 +83,11 @@ def test_forms_that_compare_as_equal(spark):
     got = {tuple(r) for r in suggest_link_names(asked, tables).collect()}
     both = ("Café  Noir ", "CAFÉ NOIR")
     assert got == {(1, "from", n, 0) for n in both} | {(5, "from", n, 1) for n in both} | {(3, "from", "Ab", 2)}
+
+
+def test_hashes_that_no_missing_name_has_are_dropped_at_once(spark):
+    names = spark.range(300).selectExpr("'artists' as table_name", "substring(sha2(cast(id as string), 256), 1, 20) as plain", "id as name_key")
+    wanted = name_hashes(names.where("name_key < 3")).select("hash").distinct()
+    every, left = name_hashes(names), name_hashes(names, hash_bitmap(wanted))
+    assert left.join(wanted, "hash").count() == every.join(wanted, "hash").count() > 0
+    assert left.count() < every.count() / 50
