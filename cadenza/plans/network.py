@@ -10,6 +10,8 @@ from cadenza.plans.catalogue_stats import album_artists, compilation_albums
 from cadenza.session import materialized
 
 HOT_ARTIST_ID = 2
+#: Pairs of artists on a compilation that one task counts, so that they fit in its memory.
+MEETINGS = 2 ** 21
 
 
 def artist_collaboration_clusters(artist_albums: DataFrame) -> DataFrame:
@@ -62,19 +64,21 @@ def artist_similarity(artist_genres: DataFrame, artist_albums: DataFrame, tracks
                       compilation_tracks: DataFrame) -> DataFrame:
     """For each artist, those it shares compilations with, ranked by shared genres, then compilations.
 
+    Genres go along with the artists of a compilation, so that pairs need no join to get them.
     An artist's rank list is not sorted as a whole: its rows are counted per pair of scores first,
     and only those counts are summed in order, so an artist with very many partners is no burden.
     """
-    pairs = artist_pairs_on_compilations(artist_albums, tracks, compilation_tracks)
     genres = (artist_genres.filter(F.col("artist_id").isNotNull()).groupBy("artist_id")
               .agg(F.collect_set("genre_id").alias("genres")))
-    of_a = genres.select(F.col("artist_id").alias("artist_a"), F.col("genres").alias("_a"))
-    of_b = genres.select(F.col("artist_id").alias("artist_b"), F.col("genres").alias("_b"))
-    shared = F.coalesce(F.size(F.array_intersect("_a", "_b")), F.lit(0)).cast("bigint")
-    scored = (pairs.join(of_a, "artist_a", "left").join(of_b, "artist_b", "left")
-              .select("artist_a", "artist_b", F.when(F.col("_a").isNotNull() & F.col("_b").isNotNull(), shared)
-                      .otherwise(F.lit(0)).cast("bigint").alias("shared_genres"),
-                      F.col("compilations").alias("shared_compilations")))
+    on = materialized(compilation_artists(artist_albums, tracks, compilation_tracks).join(genres, "artist_id", "left"),
+                      "compilation-artists")
+    meetings = on.groupBy("compilation_id").count().agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0] or 0
+    on = on.repartition(1 + int(meetings / MEETINGS), "compilation_id")
+    a = on.select("compilation_id", F.col("artist_id").alias("artist_a"), F.col("genres").alias("_a"))
+    b = on.select("compilation_id", F.col("artist_id").alias("artist_b"), F.col("genres").alias("_b"))
+    shared = F.when(F.col("_a").isNotNull() & F.col("_b").isNotNull(), F.size(F.array_intersect("_a", "_b"))).otherwise(0)
+    scored = (a.join(b, "compilation_id").filter(F.col("artist_a") < F.col("artist_b")).groupBy("artist_a", "artist_b")
+              .agg(F.max(shared).cast("bigint").alias("shared_genres"), F.count(F.lit(1)).alias("shared_compilations")))
     both_ways = F.explode(F.array(
         F.struct(F.col("artist_a").alias("artist_id"), F.col("artist_b").alias("similar_id")),
         F.struct(F.col("artist_b").alias("artist_id"), F.col("artist_a").alias("similar_id"))))
