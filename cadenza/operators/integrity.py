@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import over_limit, stored_length
+from cadenza.operators.relations import spread_join
 from cadenza.session import materialized
 
 
@@ -103,9 +104,7 @@ def late_references(child: DataFrame, column: str, parent: DataFrame, parent_col
     Adds ``first_parent_batch`` (the earliest batch holding the parent key).
     """
     first = (parent.filter(F.col(parent_column).isNotNull())
-             .groupBy(F.col(parent_column).alias("_pk"))
+             .groupBy(F.col(parent_column).alias(column))
              .agg(F.min(batch_col).alias("first_parent_batch")))
-    first = materialized(first, "first-parents")  # rows of one parent can be split over tasks then
-    return (child.filter(F.col(column).isNotNull())
-            .join(first, F.col(column) == F.col("_pk"))
-            .filter(F.col("first_parent_batch") >= F.col(batch_col)).drop("_pk"))
+    return (spread_join(child, materialized(first, "first-parents"), column)
+            .filter(F.col("first_parent_batch") >= F.col(batch_col)))

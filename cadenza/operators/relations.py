@@ -6,6 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import as_column
+from cadenza.session import materialized
+
+#: Rows that a task of :func:`spread_join` takes on average, and rows of one key that stay together.
+TASK_ROWS, PIECE_ROWS = 500_000, 100_000
+#: Keys are counted by so many hash values.
+KEY_HASHES = 2 ** 16
 
 
 def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
@@ -153,3 +159,29 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str | list[str], how:
     cold_rows = rows.join(F.broadcast(hot), keys, "left_anti").join(per_key.join(F.broadcast(hot), keys, "left_anti"),
                                                                     keys, how)
     return hot_rows.unionByName(cold_rows)
+
+
+def spread_join(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """``rows.join(stored, key)`` in tasks of bounded size, also if very many rows share a key.
+
+    ``stored`` is a written table and ``key`` a whole number.  Rows of a frequent key are dealt out in pieces, and each piece
+    meets its own copy of the key's rows in ``stored``.  The number of tasks follows from the number
+    of rows: shuffled keys compress so well that their size in bytes says little about the memory
+    that sorting them takes.
+    """
+    rows = rows.filter(F.col(key).isNotNull())
+    hashed = F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(KEY_HASHES))
+    counts = materialized(rows.groupBy(hashed.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")), "key-counts")
+    total = (counts.agg(F.sum("_n")).first()[0] or 0) + stored.count()
+    if total <= TASK_ROWS:
+        return rows.join(stored, key)
+    pieces = F.broadcast(counts.filter(F.col("_n") > PIECE_ROWS)
+                         .select("_hash", F.ceil(F.col("_n") / F.lit(PIECE_ROWS)).alias("_pieces")))
+    count = F.coalesce("_pieces", F.lit(1))
+    dealt = (rows.withColumn("_hash", hashed).join(pieces, "_hash", "left")
+             .withColumn("_piece", F.pmod(F.monotonically_increasing_id(), count)).drop("_hash", "_pieces"))
+    copied = (stored.withColumn("_hash", hashed).join(pieces, "_hash", "left")
+              .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))).drop("_hash", "_pieces"))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_ROWS))
+    on = [key, "_piece"]
+    return dealt.repartition(tasks, *on).join(copied.repartition(tasks, *on), on).drop("_piece")

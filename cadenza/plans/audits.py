@@ -88,7 +88,7 @@ def audit_late_references(tables: dict[str, DataFrame]) -> DataFrame:
     """References whose parent exists but arrives only in the child's batch or later."""
     parts = []
     for child, col, parent in REFERENCES:
-        found = late_references(tables[child], col, tables[parent])
+        found = late_references(tables[child].select(col, "batch"), col, tables[parent])
         parts.append(found.select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "batch",
                                   F.col(col).alias("ref_value"), "first_parent_batch"))
     return union_all(parts)

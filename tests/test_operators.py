@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.durations import duration_minutes, duration_seconds, parse_duration
 from cadenza.functions.ids import assign_ids, running_max_before
 from cadenza.operators import filters, relations
-from cadenza.operators.integrity import check_foreign_key, check_max_length, check_primary_key, check_unique
+from cadenza.operators.integrity import check_foreign_key, check_max_length, check_primary_key, check_unique, late_references
 from cadenza.plans.catalogue_stats import tracks_reached
 from cadenza.sources.tables import atomic_append, bulk_append, create_table, fill_defaults, load_time_defaults, resolve_keys
 from cadenza.specs import CATALOGUE, CLIENTS
@@ -223,3 +223,17 @@ def test_tracks_reached_counts_a_track_once_for_each_value(spark):
     reach = spark.createDataFrame([(10, 7), (10, 8), (20, 7), (30, 9)], "album_id long, genre_id long")
     got = tracks_reached(tracks, reach, ["genre_id"]).collect()
     assert {r["genre_id"]: r["tracks"] for r in got} == {7: 3, 8: 3, 9: 2} and len(got) == 3
+
+
+def test_references_to_one_parent_are_checked_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relations, "TASK_ROWS", 2000)
+    monkeypatch.setattr(relations, "PIECE_ROWS", 200)
+    # half of 20,000 rows refer to parent 1; parents 1 to 50 arrive in batch 10, others never
+    child = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, 1).when(F.col("id") % 7 > 0, F.col("id") % 100).alias("ref"),
+                                       (F.col("id") % 13).alias("batch"))
+    parent = spark.range(1, 51).select("id", F.lit(10).cast("long").alias("batch")).union(spark.range(1, 51).selectExpr("id", "12L"))
+    found = late_references(child, "ref", parent)
+    late = child.filter("ref between 1 and 50 and batch <= 10").withColumn("first_parent_batch", F.lit(10).cast("long"))
+    assert found.select(*late.columns).exceptAll(late).isEmpty() and late.exceptAll(found.select(*late.columns)).isEmpty()
+    tasks = [r["count"] for r in found.filter("ref = 1").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) > 4 and max(tasks) < 3000
