@@ -13,6 +13,7 @@ from cadenza.functions.durations import parse_duration
 from cadenza.functions.ids import assign_ids
 from cadenza.functions.text import cut_to_limit, email_key, over_limit
 from cadenza.operators.cascade import cascade_delete, survivors
+from cadenza.operators.relations import spread_join
 from cadenza.session import materialized
 from cadenza.sources.tables import bulk_append, create_table
 from cadenza.specs import CATALOGUE, NAME_LIMIT
@@ -71,7 +72,7 @@ def track_paths(tracks: DataFrame, albums: DataFrame, artist_albums: DataFrame,
     """One wide row per (track, album, artist link, artist) combination.
 
     Albums and their artists are joined and written first, so that tracks take one join, in which
-    those of a large album can be split over tasks.
+    those of a large album are spread over tasks.
     """
     t = tracks.select(F.col("id").alias("track_id"), F.col("title").alias("track_title"),
                       parse_duration("duration").alias("duration_seconds"), "album_id")
@@ -79,7 +80,7 @@ def track_paths(tracks: DataFrame, albums: DataFrame, artist_albums: DataFrame,
     aa = artist_albums.select("album_id", "artist_id")
     ar = artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"))
     credits = materialized(aa.join(ar, "artist_id").join(a, "album_id"), "album-credits")
-    return t.join(credits, "album_id").select(*EXPORT_COLUMNS)
+    return spread_join(t, credits, "album_id").select(*EXPORT_COLUMNS)
 
 
 def export_track_paths(spark, tables, out: str, max_records_per_file: int = 1_000_000) -> DataFrame:

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from cadenza import jobs
+from cadenza.operators import relations
+from cadenza.plans import maintenance
 from cadenza.sources import jdbc
 from cadenza.sources.catalogue import Catalogue
 from tests.compare import data_dir, normalise, spark_rows
@@ -121,3 +123,18 @@ def test_missing_names_are_registered_once(spark, tmp_path):
     assert got == {("artists", 4, "Cy" + " " * 98), ("albums", 10, "Nowhere"), ("compilations", 1, "Best")}
     assert jobs.register_missing_names(spark, root, out).isEmpty()
     assert [tuple(r) for r in spark.read.parquet(f"{out}/albums").collect()] == [(10, "Nowhere", None, None)]
+
+
+def test_tracks_of_a_large_album_are_joined_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relations, "TASK_ROWS", 1000)
+    monkeypatch.setattr(relations, "PIECE_ROWS", 100)
+    tracks = spark.range(8000).selectExpr("id", "concat('t', id) as title", "'0:01:00' as duration", "if(id % 4 = 0, id % 100, 1) as album_id")
+    albums = spark.range(60).selectExpr("id", "concat('a', id) as title", "2000 as release_year")
+    links = spark.range(60).selectExpr("id % 3 as artist_id", "id as album_id").union(spark.sql("select 2L, 1L"))
+    artists = spark.range(3).selectExpr("id", "concat('n', id) as name")
+    paths = maintenance.track_paths(tracks, albums, links, artists)
+    counts = {r["album_id"]: r["count"] for r in paths.groupBy("album_id").count().collect()}
+    assert counts == {1: 12_000} | {a: 80 for a in range(0, 60, 4)}
+    assert paths.filter("album_id = 1").select("track_id", "artist_id").distinct().count() == 12_000
+    tasks = [r["count"] for r in paths.filter("album_id = 1").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) > 4 and max(tasks) < 5000
