@@ -40,6 +40,25 @@ def _described(artists: DataFrame, albums: DataFrame, artist_albums: DataFrame)
             .select("artist_id", "plain", "words", "year", "title").distinct())
 
 
+def alike_entries(rows: DataFrame, agreeing: float) -> DataFrame:
+    """``src, dst`` of entries taken for one artist; ``rows`` has the albums of each entry and their number ``n``."""
+    # Keys are shuffled as one number.  Both sides of the join are the same, so they are worked out and shuffled once.
+    keyed = (rows.withColumn("name_half", F.explode(F.array_union(halves(F.col("plain")), halves(F.col("words")))))
+             .withColumn("title_half", F.explode(halves(F.col("title"))))
+             .select(F.xxhash64("year", "name_half", "title_half").alias("key"), "artist_id", "plain", "words", "year", "title", "n"))
+
+    def apart(column: str) -> Column:
+        return F.levenshtein(f"l.{column}", f"r.{column}", 1)
+
+    near = (F.col("l.year") == F.col("r.year")) & (apart("title") >= 0) & ((apart("plain") >= 0) | (apart("words") >= 0))
+    agreed = (keyed.alias("l").join(keyed.alias("r"), F.col("l.key") == F.col("r.key"))
+              .where((F.col("l.artist_id") < F.col("r.artist_id")) & near)
+              .select("l.artist_id", F.col("r.artist_id").alias("other_artist_id"), "l.n", F.col("r.n").alias("other_n"), "l.year", "l.title").distinct()
+              .groupBy("artist_id", "other_artist_id", "n", "other_n").count())
+    return agreed.where(F.col("count") >= agreeing * F.greatest("n", "other_n")).select(
+        F.col("artist_id").alias("src"), F.col("other_artist_id").alias("dst"))
+
+
 def doubled_artists(artists: DataFrame, albums: DataFrame, artist_albums: DataFrame, agreeing: float = AGREEING) -> DataFrame:
     """``artist_id, entity`` for each artist id: the smallest id of all entries of that artist.
 
@@ -52,16 +71,7 @@ def doubled_artists(artists: DataFrame, albums: DataFrame, artist_albums: DataFr
     entries = materialized(entries.join(first, ["plain", "n", "albums"]).select("artist_id", "first", "n"), "artist-entries")
     sizes = entries.where("artist_id = first").select("artist_id", "n")
 
-    keyed = (rows.join(sizes, "artist_id").withColumn("name_half", F.explode(F.array_union(halves(F.col("plain")), halves(F.col("words")))))
-             .withColumn("title_half", F.explode(halves(F.col("title")))))
-    other = keyed.select("year", "name_half", "title_half", *[F.col(c).alias(f"other_{c}") for c in ("artist_id", "plain", "words", "title", "n")])
-    near = (F.levenshtein("title", "other_title", 1) >= 0) & (
-        (F.levenshtein("plain", "other_plain", 1) >= 0) | (F.levenshtein("words", "other_words", 1) >= 0))
-    agreed = (keyed.join(other, ["year", "name_half", "title_half"]).where((F.col("artist_id") < F.col("other_artist_id")) & near)
-              .select("artist_id", "other_artist_id", "n", "other_n", "year", "title").distinct()
-              .groupBy("artist_id", "other_artist_id", "n", "other_n").count())
-    alike = agreed.where(F.col("count") >= agreeing * F.greatest("n", "other_n")).select(
-        F.col("artist_id").alias("src"), F.col("other_artist_id").alias("dst"))
+    alike = alike_entries(rows.join(sizes, "artist_id"), agreeing)
     copies = entries.where("artist_id <> first").select(F.col("artist_id").alias("src"), F.col("first").alias("dst"))
     groups = connected_components(artists.select(F.col("id").alias("node")), alike.unionByName(copies))
     return groups.select(F.col("node").alias("artist_id"), F.col("component").alias("entity"))

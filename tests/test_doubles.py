@@ -5,7 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from cadenza.plans.doubles import doubled_artists, halves, pair_shares
+from cadenza.plans.doubles import alike_entries, doubled_artists, halves, pair_shares
 from tests.test_suggestions import edits, plain
 
 
@@ -67,3 +67,17 @@ def test_shares_of_pairs(spark):
     groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4), (5, 5)], "artist_id long, entity long")
     known = spark.createDataFrame([(1, 2), (4, 5)], "artist_id long, double_id long")
     assert tuple(pair_shares(groups, known).first()) == (0.5, 1 / 3)
+
+
+def test_entries_are_shuffled_once_to_be_compared(spark):
+    rows = spark.createDataFrame([(1, "ann lee", "ann lee", 2000, "first", 1), (2, "an lee", "an lee", 2000, "firs", 1),
+                                  (3, "an lee", "an lee", 2001, "firs", 1)],
+                                 "artist_id bigint, plain string, words string, year int, title string, n bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = alike_entries(rows, 0.5)
+        assert [tuple(r) for r in found.collect()] == [(1, 2)]
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
