@@ -9,6 +9,7 @@ The value ranges of the files are kept beside them; a reader opens only files th
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ def _cuts(place: Column, parts: int) -> Column:
     return F.percentile_approx(place, shares, ACCURACY) if shares else F.array().cast("array<double>")
 
 
-def _part(place: Column, cuts: Column) -> Column:
-    return F.size(F.filter(cuts, lambda cut: cut < place))
+def _part(place: Column, cuts: list) -> Column:
+    """The number of cuts below a place, from plain comparisons: they take far less time a row than a function over an array."""
+    return reduce(lambda n, cut: n + (place > cut).cast("int"), cuts, F.lit(0))
 
 
 def with_file(rows: DataFrame, first: str, second: str, key: str, files: int = 64) -> DataFrame:
@@ -40,9 +42,10 @@ def with_file(rows: DataFrame, first: str, second: str, key: str, files: int = 6
     strips = max(k for k in range(1, math.isqrt(files) + 1) if files % k == 0)
     placed = rows.withColumns({"_first": _place(first, key, 1), "_second": _place(second, key, 2)})
     outer = placed.agg(_cuts(F.col("_first"), strips)).first()[0] or []
-    placed = placed.withColumn("_strip", _part(F.col("_first"), F.lit(outer).cast("array<double>")))
-    inner = placed.groupBy("_strip").agg(_cuts(F.col("_second"), files // strips).alias("_inner"))  # a row for each strip
-    file = F.col("_strip") * (files // strips) + _part(F.col("_second"), F.col("_inner")) + 1
+    placed = placed.withColumn("_strip", _part(F.col("_first"), [F.lit(cut) for cut in outer]))
+    parts = files // strips
+    inner = placed.groupBy("_strip").agg(_cuts(F.col("_second"), parts).alias("_inner"))  # a row for each strip
+    file = F.col("_strip") * parts + _part(F.col("_second"), [F.col("_inner")[k] for k in range(parts - 1)]) + 1
     return placed.join(F.broadcast(inner), "_strip").select(*rows.columns, file.cast("int").alias("file"))
 
 

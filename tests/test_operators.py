@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.functions.durations import duration_minutes, duration_seconds, parse_duration
+from cadenza.functions.durations import duration_minutes, duration_seconds, parse_duration, unreadable_duration
 from cadenza.functions.ids import assign_ids, running_max_before
 from cadenza.operators import filters, relations
 from cadenza.operators.integrity import check_foreign_key, check_max_length, check_primary_key, check_unique, late_references
@@ -19,6 +19,15 @@ def one_col(spark, values, name="v", typ="string"):
     return spark.createDataFrame([(v,) for v in values], f"{name} {typ}")
 
 
+def test_unreadable_durations_are_those_that_do_not_parse(spark):
+    texts = [None, "", "00:03:40", " 1:00:00\t", "1:60:00", "1:00:00\n", "3:40", "999999999999:59:59", "9999999999999:00:00",
+             "9" * 19 + ":00:00", "-1:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    rows = df.select("v", parse_duration("v").alias("seconds"), unreadable_duration("v").alias("unreadable")).collect()
+    assert all(r["unreadable"] == (r["v"] is not None and r["seconds"] is None) for r in rows)
+    assert {r["unreadable"] for r in rows} == {True, False}
+
+
 def test_parse_duration(spark):
     df = one_col(spark, ["27:07:11", "bad", " 0:03:30 ", "4:20", "00:61:10", "", None, "-01:00:00", "1:2:3"])
     got = [r[0] for r in df.select(parse_duration("v")).collect()]

@@ -6,6 +6,7 @@ import pytest
 
 from cadenza import jobs
 from cadenza.sources.catalogue import table_path
+from cadenza.sources.clustered import with_file
 from cadenza.specs import CATALOGUE
 from tests.compare import data_dir
 
@@ -73,3 +74,11 @@ def test_rows_of_a_large_album_are_split_over_tasks(spark, many_files, name):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+
+
+def test_files_of_an_export_are_told_by_plain_comparisons(spark):
+    """A function over an array takes far longer for each row."""
+    rows = spark.range(2000).selectExpr("id", "int(id % 7) as year", "id % 11 as length")
+    placed = with_file(rows, "year", "length", "id", 16)
+    assert "lambda" not in plan_of(placed)
+    assert sorted(r["file"] for r in placed.select("file").distinct().collect()) == list(range(1, 17))
